@@ -226,7 +226,7 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
 
-def _repeat_rows(groups: DataFrame, times: Column, chunk: int = 65536) -> DataFrame:
+def repeat_rows(groups: DataFrame, times: Column, chunk: int = 65536) -> DataFrame:
     """Emit each row ``times`` times without building one huge array: first
     one row per chunk of at most ``chunk`` copies, then the copies."""
     n_chunks = F.ceil(times / F.lit(chunk)).cast("int")
@@ -251,7 +251,7 @@ def quarantine_rejected_orders(feed: DataFrame) -> DataFrame:
     groups = text.groupBy(*ORDER_FIELDS).agg(F.count(F.lit(1)).alias("copies")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    duplicates = _repeat_rows(groups.filter(F.col("copies") > 1), F.col("copies") - 1).select(
+    duplicates = repeat_rows(groups.filter(F.col("copies") > 1), F.col("copies") - 1).select(
         *ORDER_FIELDS, F.lit("duplicate").alias("reason")
     )
     parsed_date = parse_date("order_date")

@@ -156,3 +156,8 @@ WHERE copy_no > 1 OR ({_date('order_date')}) IS NULL OR ({_number('sales')}) IS
    OR NOT coalesce(({_number('sales')}) > 0
                    AND coalesce({_number('quantity')}, (SELECT quantity FROM fill)) > 0, false)
 """
+
+MODEL_INPUT_TABLE_SQL = f"""
+SELECT region, category, quantity, profit, CAST(order_month AS DOUBLE) AS order_month, sales
+FROM ({CLEAN_ORDERS_SQL})
+"""

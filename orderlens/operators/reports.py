@@ -215,6 +215,15 @@ def sales_dashboard(feed: DataFrame) -> DataFrame:
         exact_sum("profit").alias("p"),
         F.count(F.lit(1)).alias("n"),
     )
+    return sales_dashboard_from_groups(grouped)
+
+
+def sales_dashboard_from_groups(grouped: DataFrame) -> DataFrame:
+    """The dashboard row from per-group totals (gid, category, region, s, p, n).
+
+    gid is 1 for per-category rows, 2 for per-region rows and 3 for the
+    grand total (the grouping id of the category and region columns).
+    """
     # grouping_id bits: category is bit 1, region bit 0 (1 = aggregated away)
     by_category = (F.col("gid") == 1) & F.col("category").isNotNull()
     by_region = (F.col("gid") == 2) & F.col("region").isNotNull()
