@@ -36,3 +36,10 @@ def money(c: Column | str) -> Column:
 def exact_mean(total: Column, count: Column) -> Column:
     """Exact decimal mean from a decimal sum and a count; null when count is 0."""
     return F.try_divide(total, count.cast("decimal(20,0)"))
+
+
+def money_label(c: Column | str) -> Column:
+    """A display label such as '$1,234.50' (two decimals, thousands separated)."""
+    x = _col(c)
+    label = F.concat(F.lit("$"), F.format_number(F.abs(x), 2))
+    return F.when(x < 0, F.concat(F.lit("-"), label)).otherwise(label)

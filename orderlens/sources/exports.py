@@ -136,3 +136,37 @@ def load_sales_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{table_clause}")
     to_stored_types(clean).write.insertInto(name, overwrite=True)
     return spark.table(name)
+
+
+# Column types of the database table, as the reports expect them.
+JDBC_COLUMN_TYPES = (
+    "order_id VARCHAR(20), region VARCHAR(50), category VARCHAR(100), sub_category VARCHAR(100), "
+    "product_name VARCHAR(150), sales DECIMAL(10,2), profit DECIMAL(10,2), quantity INT, "
+    "order_year INT, order_month INT"
+)
+
+
+def write_sales_table_jdbc(
+    clean: DataFrame, url: str, table: str = "retail_sales", properties: dict[str, str] | None = None
+) -> None:
+    """Replace the database's order table over JDBC with the typed clean rows.
+
+    Each partition writes through its own connection; ``numPartitions`` in
+    ``properties`` caps the connections opened against the database.
+    """
+    options = {"createTableColumnTypes": JDBC_COLUMN_TYPES, "truncate": "false", **(properties or {})}
+    to_stored_types(clean).write.mode("overwrite").options(**options).jdbc(url, table)
+
+
+def read_sales_table(
+    spark: SparkSession,
+    name: str = "retail.retail_sales",
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The stored order table: from the catalog, or over JDBC when ``url`` is
+    given (pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` in ``properties`` for a parallel read)."""
+    if url is None:
+        return spark.table(name)
+    return spark.read.options(**(properties or {})).jdbc(url, name)

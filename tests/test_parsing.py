@@ -64,3 +64,10 @@ def test_request_numbers(spark, text, expected):
     df = spark.createDataFrame([(text,)], "s string")
     row = df.select(request_number_is_valid("s").alias("ok"), parse_request_number("s").alias("v")).first()
     assert (row["ok"], row["v"]) == expected
+
+
+def test_money_label(spark):
+    from orderlens.functions.money import money_label
+
+    df = spark.createDataFrame([(1234.5,), (-3.0,), (0.0,)], "x double")
+    assert [r["l"] for r in df.select(money_label("x").alias("l")).collect()] == ["$1,234.50", "-$3.00", "$0.00"]
