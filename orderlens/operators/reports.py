@@ -132,37 +132,48 @@ def correlation_matrix(clean: DataFrame, columns: list[str] | None = None) -> Da
     """Pairwise Pearson correlation, one row per ordered pair.
 
     Each pair uses the rows where both values are present; the result is null
-    for fewer than two such rows or a constant column. All pairs come from
-    one global aggregate (one pass over the data); each unordered pair is
-    computed once and written both ways, so the matrix is exactly symmetric.
+    for fewer than two such rows or a constant column. Every row is expanded
+    into its (pair, x, y) values and one grouped aggregate with a handful of
+    keys computes count, covariance and both deviations per pair (partial
+    aggregation keeps the shuffle at one row per pair per partition). Each
+    unordered pair is computed once and written both ways, so the matrix is
+    exactly symmetric.
     """
     columns = columns or CORRELATION_COLUMNS
-    cols = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    for a in columns:
-        aggs += [F.count(cols[a]).alias(f"n__{a}"), F.var_samp(cols[a]).alias(f"v__{a}")]
-    for a, b in combinations(columns, 2):
-        both = cols[a].isNotNull() & cols[b].isNotNull()
-        xa, xb = F.when(both, cols[a]), F.when(both, cols[b])
-        aggs += [
-            F.count(xa).alias(f"n__{a}__{b}"),
-            F.covar_samp(xa, xb).alias(f"c__{a}__{b}"),
-            F.stddev_samp(xa).alias(f"sa__{a}__{b}"),
-            F.stddev_samp(xb).alias(f"sb__{a}__{b}"),
-        ]
-    stats = clean.agg(*aggs)
-
-    entries = []
-    for a in columns:
-        ok = (F.col(f"n__{a}") >= 2) & (F.col(f"v__{a}") > 0)
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(a).alias("col_b"), F.when(ok, F.lit(1.0)).alias("corr")))
-    for a, b in combinations(columns, 2):
-        sa, sb = F.col(f"sa__{a}__{b}"), F.col(f"sb__{a}__{b}")
-        ok = (F.col(f"n__{a}__{b}") >= 2) & (sa > 0) & (sb > 0)
-        r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"c__{a}__{b}") / (sa * sb))))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = list(combinations(columns, 2)) + [(c, c) for c in columns]
+    values = [
+        F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"),
+            F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+        )
+        for a, b in pairs
+    ]
+    long = (
+        clean.select(F.explode(F.array(*values)).alias("v"))
+        .select("v.*")
+        .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
+    stats = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
+    )
+    names = clean.sparkSession.createDataFrame(pairs, "a string, b string")
+    full = names.join(stats, ["a", "b"], "left")
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
+        ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("c") / (F.col("sx") * F.col("sy"))))
+    )
+    both_ways = F.when(
+        F.col("a") == F.col("b"), F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("corr")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("corr")),
+            F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), r.alias("corr")),
+        )
+    )
+    return full.select(F.explode(both_ways).alias("e")).select("e.*")
 
 
 def distinct_regions_categories(clean: DataFrame) -> DataFrame:
