@@ -156,9 +156,34 @@ class FillValues:
 def learn_fill_values(
     rows: DataFrame, text_columns: list[str], number_columns: list[str]
 ) -> FillValues:
-    """Compute modes and medians; the results are a few scalars."""
-    text = {r["column_name"]: r["fill_value"] for r in _most_frequent(rows, text_columns).collect()}
-    numbers = {r["column_name"]: r["median"] for r in _medians(rows, number_columns).collect()}
+    """Modes of the text columns and medians of the number columns, in one job.
+
+    Every row is expanded into (column, value) pairs and counted per distinct
+    pair (combined map-side, so hot values cost one row per partition); a
+    second aggregate over those counts picks each text column's most frequent
+    value (ties to the smallest) and each number column's exact median, with
+    the counts as frequencies. The result is a few scalars.
+    """
+    pairs = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
+                 F.lit(None).cast("double").alias("number"))
+        for c in text_columns
+    ] + [
+        F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("text"),
+                 F.col(c).cast("double").alias("number"))
+        for c in number_columns
+    ]
+    long = rows.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").filter(
+        F.col("text").isNotNull() | F.col("number").isNotNull()
+    )
+    counts = long.groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    picked = counts.groupBy("column_name").agg(
+        F.min_by("text", F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("mode"),
+        F.percentile("number", F.lit(0.5), F.col("n")).alias("median"),
+    ).collect()
+    found = {r["column_name"]: r for r in picked}
+    text = {c: (found[c]["mode"] if c in found else None) for c in text_columns}
+    numbers = {c: (found[c]["median"] if c in found else None) for c in number_columns}
     return FillValues(text=text, numbers=numbers)
 
 
