@@ -257,3 +257,37 @@ def sales_dashboard_from_groups(grouped: DataFrame) -> DataFrame:
         F.coalesce("best_category", F.lit("N/A")).alias("best_category"),
         F.coalesce("best_region", F.lit("N/A")).alias("best_region"),
     )
+
+
+def category_profit_margin(clean: DataFrame) -> DataFrame:
+    """Sales, profit and profit margin (profit / sales, 4 places) per
+    non-null category of clean orders, from exact decimal totals."""
+    totals = clean.filter(F.col("category").isNotNull()).groupBy("category").agg(
+        exact_sum("sales").alias("s"), exact_sum("profit").alias("p")
+    )
+    return totals.select(
+        "category",
+        F.col("s").cast("double").alias("sales"),
+        F.col("p").cast("double").alias("profit"),
+        F.round(F.try_divide(F.col("p"), F.col("s")), 4).cast("double").alias("margin"),
+    )
+
+
+def top_products_by_region(clean: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` products with the most sales in each non-null region.
+
+    Sales are first totalled per (region, product) with map-side combine, so
+    the ranking window only sees one row per pair, never the order rows of a
+    hot region. Ties go to the smaller product name; null names rank last.
+    """
+    from pyspark.sql import Window
+
+    totals = clean.filter(F.col("region").isNotNull()).groupBy("region", "product_name").agg(
+        exact_sum("sales").alias("s")
+    )
+    w = Window.partitionBy("region").orderBy(F.desc("s"), F.asc_nulls_last("product_name"))
+    return (
+        totals.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select("region", "rank", "product_name", F.col("s").cast("double").alias("sales"))
+    )

@@ -134,3 +134,26 @@ SELECT coalesce(CAST(round(s, 2) AS DOUBLE), 0.0) AS total_sales,
        coalesce((SELECT region FROM best_region), 'N/A') AS best_region
 FROM totals
 """
+
+CATEGORY_PROFIT_MARGIN_SQL = f"""
+WITH clean_orders AS ({CLEAN_ORDERS_SQL}),
+t AS (
+  SELECT category, sum(CAST(sales AS DECIMAL(38,10))) AS s, sum(CAST(profit AS DECIMAL(38,10))) AS p
+  FROM clean_orders WHERE category IS NOT NULL GROUP BY category
+)
+SELECT category, CAST(s AS DOUBLE) AS sales, CAST(p AS DOUBLE) AS profit,
+       CASE WHEN s = 0 THEN NULL ELSE CAST(round(CAST(p AS DECIMAL(38,10)) / s, 4) AS DOUBLE) END AS margin
+FROM t
+"""
+
+TOP_PRODUCTS_BY_REGION_SQL = f"""
+WITH clean_orders AS ({CLEAN_ORDERS_SQL}),
+t AS (
+  SELECT region, product_name, sum(CAST(sales AS DECIMAL(38,10))) AS s
+  FROM clean_orders WHERE region IS NOT NULL GROUP BY region, product_name
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY s DESC, product_name ASC NULLS LAST) AS rank FROM t
+)
+SELECT region, CAST(rank AS INTEGER) AS rank, product_name, CAST(s AS DOUBLE) AS sales FROM r WHERE rank <= 3
+"""

@@ -172,6 +172,14 @@ def run_bootstrap_group_totals(spark: SparkSession, tables_dir: str, key: str =
     return bootstrap_group_totals(_clean(spark, tables_dir), key=key)
 
 
+def run_category_profit_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_profit_margin(_clean(spark, tables_dir))
+
+
+def run_top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_products_by_region(_clean(spark, tables_dir))
+
+
 def run_sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_dashboard(_feed(spark, tables_dir))
 

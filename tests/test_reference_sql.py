@@ -42,6 +42,8 @@ CASES = {
     "sales_by_category": (jobs.run_sales_by_category, reports_sql.SALES_BY_CATEGORY_SQL),
     "profit_by_category": (jobs.run_profit_by_category, reports_sql.PROFIT_BY_CATEGORY_SQL),
     "correlation_matrix": (jobs.run_correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL),
+    "category_profit_margin": (jobs.run_category_profit_margin, reports_sql.CATEGORY_PROFIT_MARGIN_SQL),
+    "top_products_by_region": (jobs.run_top_products_by_region, reports_sql.TOP_PRODUCTS_BY_REGION_SQL),
     "top_categories": (jobs.run_top_categories, reports_sql.TOP_CATEGORIES_SQL),
     "monthly_revenue": (jobs.run_monthly_revenue, reports_sql.MONTHLY_REVENUE_SQL),
     "region_sales": (jobs.run_region_sales, reports_sql.REGION_SALES_SQL),
