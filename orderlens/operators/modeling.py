@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,17 +112,6 @@ class FeatureEncoder:
         )
         return slots.unionByName(fills)
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "FeatureEncoder":
-        rows = table.collect()
-        regions = [r["value"] for r in sorted((r for r in rows if r["slot"] is not None and r["feature"] == "region"), key=lambda r: r["slot"])]
-        categories = [r["value"] for r in sorted((r for r in rows if r["slot"] is not None and r["feature"] == "category"), key=lambda r: r["slot"])]
-        fills = {}
-        for r in rows:
-            if r["slot"] is None:
-                fills[r["feature"]] = r["fill_text"] if r["feature"] in ("region", "category") else r["fill_number"]
-        return cls(regions=regions, categories=categories, fills=fills)
-
 
 def fit_feature_imputers(train: DataFrame) -> DataFrame:
     """Fill values per model input, from training rows: (feature, fill_text, fill_number)."""
@@ -194,12 +182,6 @@ def random_forest(
     )
 
 
-def model_input(rows: DataFrame, encoder: FeatureEncoder, model_name: str) -> DataFrame:
-    """Rows with the MLlib ``vector`` column the named model expects."""
-    drop_first = model_name == LINEAR
-    return rows.withColumn("vector", array_to_vector(encoder.feature_array(drop_first=drop_first)))
-
-
 def split_memory_mb(spark: SparkSession) -> int:
     """Memory for one task's split statistics: 256 MB, less when a local
     session's heap is small, so concurrent tasks never exhaust it."""
@@ -211,18 +193,35 @@ def split_memory_mb(spark: SparkSession) -> int:
 
 
 def fit_model(train: DataFrame, encoder: FeatureEncoder, model_name: str, forest_params: dict | None = None):
-    """Fit the named model on training rows of clean orders."""
+    """Fit the named regressor on training rows of clean orders.
+
+    Returns a ``PipelineModel`` of the fitted encoder stage (the full slot
+    design for the forest; without the first region and category slot for
+    the linear model, which keeps the design full rank next to the
+    intercept) followed by the fitted regressor.
+    """
+    from pyspark.ml import PipelineModel
+
+    from orderlens.operators.encoder_stage import OrderFeatureEncoderModel
+
+    stage = OrderFeatureEncoderModel.from_encoder(encoder, drop_first=model_name == LINEAR)
     if model_name == LINEAR:
         estimator = linear_regression()
     else:
         params = {"memory_mb": split_memory_mb(train.sparkSession), **(forest_params or {})}
         estimator = random_forest(**params)
-    return estimator.fit(model_input(train, encoder, model_name))
+    regressor = estimator.fit(stage.transform(train))
+    return PipelineModel(stages=[stage, regressor])
 
 
-def predict(model, rows: DataFrame, encoder: FeatureEncoder, model_name: str) -> DataFrame:
+def predict(model, rows: DataFrame) -> DataFrame:
     """Rows with an unclamped ``prediction`` column."""
-    return model.transform(model_input(rows, encoder, model_name)).drop("vector")
+    return model.transform(rows).drop("vector")
+
+
+def regressor_of(model):
+    """The regressor stage of a fitted pipeline."""
+    return model.stages[-1] if hasattr(model, "stages") else model
 
 
 # ---------------------------------------------------------------------------
@@ -266,6 +265,7 @@ def select_best(metrics: list[dict]) -> str:
 def feature_importance(model, encoder: FeatureEncoder, spark: SparkSession) -> DataFrame:
     """Impurity importance per encoded feature; empty for a linear model."""
     schema = "feature string, importance double"
+    model = regressor_of(model)
     if not hasattr(model, "featureImportances"):
         return spark.createDataFrame([], schema)
     values = model.featureImportances.toArray().tolist()

@@ -53,7 +53,7 @@ def score_requests(requests: DataFrame, bundle) -> DataFrame:
     Null region or category take the training mode and null numbers the
     training median; a value unseen in training sets no indicator.
     """
-    scored = predict(bundle.model, checked_requests(requests), bundle.encoder, bundle.model_name)
+    scored = predict(bundle.model, checked_requests(requests))
     prediction = F.when(
         F.col("error").isNull(), F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2)
     )

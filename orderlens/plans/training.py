@@ -94,7 +94,7 @@ def train_sales_model(
     results, models, predictions = [], {}, {}
     for name in (LINEAR, FOREST):
         model = fit_model(train, encoder, name, forest_params)
-        scored = predict(model, test, encoder, name)
+        scored = predict(model, test)
         row = regression_metrics(scored, name).first()
         results.append({"model": name, "rmse": row["rmse"], "mae": row["mae"], "r2": row["r2"]})
         models[name] = model

@@ -1,7 +1,8 @@
 """The saved model bundle: the fitted model, the fitted preprocessing and one
 metadata row, in one folder.
 
-Layout: ``model/`` (MLlib model), ``encoder/`` (slots and fill values) and
+Layout: ``model/`` (MLlib ``PipelineModel``: the fitted encoder stage and
+the regressor), ``encoder/`` (slots and fill values, readable as a table) and
 ``metadata/`` (model name, feature names, metrics, known regions and
 categories, training date). Each part is written with overwrite, so saving
 again replaces the whole bundle.
@@ -13,7 +14,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,11 +85,10 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle | None:
         return None
     metadata = spark.read.parquet(os.path.join(path, "metadata"))
     model_name = metadata.select("model_name").first()["model_name"]
-    loader = LinearRegressionModel if model_name == LINEAR else RandomForestRegressionModel
     if model_name not in (LINEAR, FOREST):
         raise ValueError(f"unknown model in bundle: {model_name!r}")
-    model = loader.load(os.path.join(path, "model"))
-    encoder = FeatureEncoder.from_table(spark.read.parquet(os.path.join(path, "encoder")))
+    model = PipelineModel.load(os.path.join(path, "model"))
+    encoder = model.stages[0].encoder()
     return Bundle(model_name=model_name, model=model, encoder=encoder, metadata=metadata)
 
 

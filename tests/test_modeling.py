@@ -85,10 +85,10 @@ def test_linear_fitted_values_match_least_squares(spark, fitted):
     design = np.hstack([x, np.ones((len(x), 1))])
     coef, *_ = np.linalg.lstsq(design, y, rcond=None)
     expected = design @ coef
-    got = np.array([r["prediction"] for r in modeling.predict(model, train, encoder, modeling.LINEAR).collect()])
+    got = np.array([r["prediction"] for r in modeling.predict(model, train).collect()])
     order = np.argsort(y)
     assert len(got) == len(expected)
-    preds = modeling.predict(model, train, encoder, modeling.LINEAR).select("sales", "prediction").collect()
+    preds = modeling.predict(model, train).select("sales", "prediction").collect()
     residuals = np.array([r["sales"] - r["prediction"] for r in preds])
     assert abs(residuals.sum()) < 1e-6 * len(residuals) * max(1.0, np.abs(y).mean())
     got_sorted = np.sort(got)
@@ -101,7 +101,7 @@ def test_forest_predictions_within_training_range(spark, fitted):
     model = modeling.fit_model(train, encoder, modeling.FOREST, SMALL_FOREST)
     test = split.filter("is_test")
     lo, hi = train.agg(F.min("sales"), F.max("sales")).first()
-    preds = [r["prediction"] for r in modeling.predict(model, test, encoder, modeling.FOREST).collect()]
+    preds = [r["prediction"] for r in modeling.predict(model, test).collect()]
     assert preds and all(lo - 1e-9 <= p <= hi + 1e-9 for p in preds)
     importance = modeling.feature_importance(model, encoder, spark).collect()
     assert len(importance) == len(encoder.regions) + len(encoder.categories) + 3
@@ -122,8 +122,8 @@ def test_bundle_round_trip_and_scoring_rules(spark, fitted, scratch_dir):
                        trained_on=dt.date(2026, 1, 1)).first()
     assert meta["model_name"] == modeling.LINEAR and meta["features"][0] == "Region"
     bundle = load_bundle(spark, path)
-    before = modeling.predict(model, split, encoder, modeling.LINEAR).select("prediction").collect()
-    after = modeling.predict(bundle.model, split, bundle.encoder, modeling.LINEAR).select("prediction").collect()
+    before = modeling.predict(model, split).select("prediction").collect()
+    after = modeling.predict(bundle.model, split).select("prediction").collect()
     assert before == after
 
     when = dt.datetime(2026, 3, 4, 5, 6, 7)
@@ -149,3 +149,19 @@ def test_bundle_round_trip_and_scoring_rules(spark, fitted, scratch_dir):
     assert scored[5]["quantity"] == 3.0 and scored[5]["profit"] == 100.0
     assert all(r["order_month"] == 3 for r in scored.values())
     assert all(r["prediction"] is None or r["prediction"] >= 0 for r in scored.values())
+
+
+def test_encoder_stage_in_a_saved_pipeline(spark, fitted, scratch_dir):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from orderlens.operators.encoder_stage import OrderFeatureEncoder
+
+    split, train, encoder = fitted
+    pipeline = Pipeline(stages=[OrderFeatureEncoder(dropFirst=True), modeling.linear_regression()]).fit(train)
+    assert pipeline.stages[0].encoder() == encoder
+    path = os.path.join(scratch_dir, "pipeline")
+    pipeline.write().overwrite().save(path)
+    reloaded = PipelineModel.load(path)
+    before = modeling.predict(pipeline, split).select("prediction").collect()
+    after = modeling.predict(reloaded, split).select("prediction").collect()
+    assert before == after
