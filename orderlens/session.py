@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for partition sizing and
-# skewed keys, UTC for all date arithmetic, Arrow for the few pandas steps.
+# skewed keys, UTC for all date arithmetic, Arrow for the few pandas steps,
+# and RocksDB for streaming state (kept off the JVM heap, so per-group state
+# of a large feed does not pressure executor memory).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
