@@ -253,9 +253,10 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
 
 def repeat_rows(groups: DataFrame, times: Column, chunk: int = 65536) -> DataFrame:
     """Emit each row ``times`` times without building one huge array: first
-    one row per chunk of at most ``chunk`` copies, then the copies."""
+    one row per chunk of at most ``chunk`` copies, then the copies. Rows
+    with a count of zero or less produce nothing."""
     n_chunks = F.ceil(times / F.lit(chunk)).cast("int")
-    chunked = groups.withColumn("_times", times.cast("long")).withColumn(
+    chunked = groups.filter(times > 0).withColumn("_times", times.cast("long")).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))
     )
     in_chunk = F.least(F.lit(chunk).cast("long"), F.col("_times") - F.col("_chunk").cast("long") * chunk)
