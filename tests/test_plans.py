@@ -59,3 +59,11 @@ def test_bootstrap_ignores_partitioning_of_totals(spark, data_root):
     a = {r["group_key"]: r["total"] for r in bootstrap_group_totals(clean, key="category").collect()}
     b = {r["group_key"]: r["total"] for r in bootstrap_group_totals(clean.repartition(5), key="category").collect()}
     assert a == b
+
+
+def test_cleaning_ignores_partitioning(spark, sf001):
+    from conftest import assert_same_rows
+
+    feed = read_order_feed(spark, sf001)
+    assert_same_rows(cleaning.clean_orders(feed.repartition(7)), cleaning.clean_orders(feed))
+    assert_same_rows(reports.sales_dashboard(feed.repartition(3)), reports.sales_dashboard(feed))
