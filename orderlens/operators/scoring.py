@@ -22,9 +22,10 @@ def utc_month(ts) -> F.Column:
     return F.month(F.to_utc_timestamp(ts, F.current_timezone())).cast("int")
 
 
-def checked_requests(requests: DataFrame) -> DataFrame:
-    """Requests with parsed numbers, UTC month and an error column; region
-    and category pass through unchanged.
+def checked_requests(requests: DataFrame, month: int | None = None) -> DataFrame:
+    """Requests with parsed numbers, month and an error column; region and
+    category pass through unchanged. The month is the request's UTC month,
+    or ``month`` when given (for example to score as of a fixed month).
 
     Quantity and profit must both be decimal or exponent numbers (or nan,
     which becomes null) and finite; otherwise both are null and error holds
@@ -37,23 +38,23 @@ def checked_requests(requests: DataFrame) -> DataFrame:
         "category",
         F.when(ok, parse_request_number("quantity")).alias("quantity"),
         F.when(ok, parse_request_number("profit")).alias("profit"),
-        utc_month(F.col("requested_at")).alias("order_month"),
+        (F.lit(month).cast("int") if month is not None else utc_month(F.col("requested_at"))).alias("order_month"),
         F.when(~ok, F.lit(INVALID_NUMBERS)).alias("error"),
     )
 
 
-def validate_score_requests(requests: DataFrame) -> DataFrame:
+def validate_score_requests(requests: DataFrame, month: int | None = None) -> DataFrame:
     """(request_id, quantity, profit, order_month, error) per request."""
-    return checked_requests(requests).drop("region", "category")
+    return checked_requests(requests, month).drop("region", "category")
 
 
-def score_requests(requests: DataFrame, bundle) -> DataFrame:
+def score_requests(requests: DataFrame, bundle, month: int | None = None) -> DataFrame:
     """Predicted sales per request, floored at 0 and rounded half up to cents.
 
     Null region or category take the training mode and null numbers the
     training median; a value unseen in training sets no indicator.
     """
-    scored = predict(bundle.model, checked_requests(requests))
+    scored = predict(bundle.model, checked_requests(requests, month))
     prediction = F.when(
         F.col("error").isNull(), F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2)
     )

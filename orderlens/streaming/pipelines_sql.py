@@ -34,3 +34,20 @@ SELECT strftime(order_date, '%Y-%m') AS sales_month,
        CAST(round(sum(CAST(sales AS DECIMAL(38,10))), 2) AS DOUBLE) AS monthly_revenue
 FROM ({STREAM_CLEAN_FEED_SQL}) GROUP BY 1
 """
+
+_REJECTED_GROUPS = f"""
+SELECT {", ".join(_FIELDS)}, count(*) AS copies,
+       CASE WHEN ({_date('order_date')}) IS NULL THEN 'missing_date'
+            WHEN ({_number('sales')}) IS NULL THEN 'missing_sales'
+            WHEN ({_number('sales')}) <= 0
+                 OR (({_number('quantity')}) IS NOT NULL AND ({_number('quantity')}) <= 0) THEN 'not_positive'
+       END AS reason
+FROM ({_GROUPS}) GROUP BY ALL
+"""
+
+STREAM_REJECTED_ORDERS_SQL = f"""
+WITH g AS ({_REJECTED_GROUPS})
+SELECT {", ".join(_FIELDS)}, reason FROM g WHERE reason IS NOT NULL
+UNION ALL
+SELECT {", ".join(_FIELDS)}, 'duplicate' FROM g, range(1, copies) AS r(i) WHERE copies > 1
+"""

@@ -165,3 +165,12 @@ def test_encoder_stage_in_a_saved_pipeline(spark, fitted, scratch_dir):
     before = modeling.predict(pipeline, split).select("prediction").collect()
     after = modeling.predict(reloaded, split).select("prediction").collect()
     assert before == after
+
+
+def test_validation_with_fixed_month(spark):
+    from orderlens.operators.scoring import validate_score_requests
+
+    when = dt.datetime(2026, 12, 31, 23, 59, 59)
+    requests = spark.createDataFrame([(1, when, "A", "B", "1", "2")], SCORE_REQUEST_SCHEMA)
+    assert validate_score_requests(requests).first()["order_month"] == 12
+    assert validate_score_requests(requests, month=7).first()["order_month"] == 7

@@ -56,6 +56,7 @@ CASES = {
     "ingest_csv_files": (jobs.run_ingest_csv_files, csv_lines_sql.INGEST_CSV_FILES_SQL),
     "stream_order_files": (stream_jobs.run_stream_order_files, csv_lines_sql.INGEST_CSV_FILES_SQL),
     "stream_clean_feed": (stream_jobs.run_stream_clean_feed, pipelines_sql.STREAM_CLEAN_FEED_SQL),
+    "stream_rejected_orders": (stream_jobs.run_stream_rejected_orders, pipelines_sql.STREAM_REJECTED_ORDERS_SQL),
     "stream_monthly_revenue": (stream_jobs.run_stream_monthly_revenue, pipelines_sql.STREAM_MONTHLY_REVENUE_SQL),
     "stream_dashboard_kpis": (stream_jobs.run_stream_dashboard_kpis, reports_sql.SALES_DASHBOARD_SQL),
 }
