@@ -31,16 +31,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_missing(c: Column | str) -> Column:
-    """True when the field is null or one of the missing-value tokens."""
+def is_missing(c: Column | str, tokens: list[str] | None = None) -> Column:
+    """True when the field is null or one of the missing-value tokens
+    (``tokens`` replaces the default list for exports that use others)."""
     c = _col(c)
-    return c.isNull() | c.isin(MISSING_TOKENS)
+    return c.isNull() | c.isin(MISSING_TOKENS if tokens is None else tokens)
 
 
-def null_if_missing(c: Column | str) -> Column:
+def null_if_missing(c: Column | str, tokens: list[str] | None = None) -> Column:
     """The field, or null when it is a missing-value token."""
     c = _col(c)
-    return F.when(~c.isin(MISSING_TOKENS), c)
+    return F.when(~c.isin(MISSING_TOKENS if tokens is None else tokens), c)
 
 
 def _finite(x: Column) -> Column:

@@ -71,3 +71,9 @@ def test_money_label(spark):
 
     df = spark.createDataFrame([(1234.5,), (-3.0,), (0.0,)], "x double")
     assert [r["l"] for r in df.select(money_label("x").alias("l")).collect()] == ["$1,234.50", "-$3.00", "$0.00"]
+
+
+def test_custom_missing_tokens(spark):
+    df = spark.createDataFrame([("-",), ("NA",)], "s string")
+    got = [r["v"] for r in df.select(null_if_missing("s", tokens=["-"]).alias("v")).collect()]
+    assert got == [None, "NA"]
