@@ -23,9 +23,24 @@ from orderlens.functions.money import exact_sum
 # Rows handled at once per group inside a task: bounds the weight matrix to
 # draws x ROW_BLOCK integers.
 ROW_BLOCK = 4096
+# Groups whose partial sums a task holds before handing them to Spark; the
+# partial sums are added up later, so flushing early changes nothing.
+MAX_OPEN_GROUPS = 256
 
 
 def _replicate_sums(draws: int, seed: int):
+    def flush(acc):
+        for key, (swx, sw) in acc.items():
+            yield pd.DataFrame(
+                {
+                    "group_key": key,
+                    "replicate": np.arange(draws, dtype="int32"),
+                    "sum_wx": swx,
+                    "sum_w": sw,
+                }
+            )
+        acc.clear()
+
     def run(batches):
         from pyspark import TaskContext
 
@@ -44,15 +59,9 @@ def _replicate_sums(draws: int, seed: int):
                     w = rng.poisson(1.0, size=(draws, len(block))).astype("float64")
                     swx += w @ block
                     sw += w.sum(axis=1)
-        for key, (swx, sw) in acc.items():
-            yield pd.DataFrame(
-                {
-                    "group_key": key,
-                    "replicate": np.arange(draws, dtype="int32"),
-                    "sum_wx": swx,
-                    "sum_w": sw,
-                }
-            )
+                if len(acc) >= MAX_OPEN_GROUPS:
+                    yield from flush(acc)
+        yield from flush(acc)
 
     return run
 

@@ -67,3 +67,16 @@ def test_cleaning_ignores_partitioning(spark, sf001):
     feed = read_order_feed(spark, sf001)
     assert_same_rows(cleaning.clean_orders(feed.repartition(7)), cleaning.clean_orders(feed))
     assert_same_rows(reports.sales_dashboard(feed.repartition(3)), reports.sales_dashboard(feed))
+
+
+def test_bootstrap_with_many_groups(spark, sf001):
+    clean = cleaning.clean_orders(read_order_feed(spark, sf001))
+    expected = {
+        r["product_name"]: r["s"]
+        for r in clean.groupBy("product_name").agg(F.sum(F.col("sales").cast("decimal(38,10)")).alias("s")).collect()
+    }
+    rows = bootstrap_group_totals(clean, key="product_name", draws=50).collect()
+    assert len(rows) == len(expected) > 256
+    for r in rows:
+        assert abs(r["total"] - float(expected[r["group_key"]])) < 1e-6
+        assert r["low"] <= r["total"] <= r["high"]
