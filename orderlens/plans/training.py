@@ -31,7 +31,7 @@ from orderlens.operators.modeling import (
     select_best,
 )
 from orderlens.sources.bundle import save_bundle
-from orderlens.sources.exports import load_sales_table, write_csv
+from orderlens.sources.exports import load_sales_table, write_csv, write_sales_table_jdbc
 
 CHART_TABLES = {
     "monthly_sales_trend": reports.monthly_sales_trend,
@@ -71,13 +71,16 @@ def train_sales_model(
     forest_params: dict | None = None,
     database: str | None = None,
     table_location: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
 ) -> TrainingRun:
     """Run the whole training job on the raw ``feed``, writing under ``out_dir``.
 
     Outputs: ``charts/<name>`` (Parquet chart tables), ``bundle/`` (model,
     encoder, metadata), ``metrics/`` (header CSV), ``feature_importance/``
     (empty unless the forest is selected) and, when ``database`` is given,
-    the typed order table.
+    the typed order table in the catalog; when ``jdbc_url`` is given, the same
+    table is replaced in that database over JDBC.
     """
     spark = feed.sparkSession
     clean, _, complete = clean_orders_with_fills(feed)
@@ -117,6 +120,8 @@ def train_sales_model(
     )
     if database:
         load_sales_table(clean, database=database, location=table_location)
+    if jdbc_url:
+        write_sales_table_jdbc(clean, jdbc_url, properties=jdbc_properties)
 
     complete.unpersist()
     return TrainingRun(
