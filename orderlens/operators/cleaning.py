@@ -241,14 +241,29 @@ def clean_orders_for_eda(feed: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(feed: DataFrame) -> DataFrame:
-    """Rows left after each cleaning stage: raw, distinct, complete, clean."""
-    spark = feed.sparkSession
-    raw = feed.count()
-    distinct = drop_duplicate_orders(feed).count()
-    clean, _, complete = clean_orders_with_fills(feed)
-    counts = [("raw", raw), ("distinct", distinct), ("complete", complete.count()), ("clean", clean.count())]
-    complete.unpersist()
-    return spark.createDataFrame(counts, "stage string, rows bigint")
+    """Rows left after each cleaning stage: raw, distinct, complete, clean.
+
+    One grouped count of the nine fields (cached) gives the raw and distinct
+    counts; the quantity median over the complete rows decides which rows
+    survive the positive filter; a single aggregate over the groups then
+    counts every stage.
+    """
+    groups = order_fields_as_text(feed).groupBy(*ORDER_FIELDS).agg(
+        F.count(F.lit(1)).alias("copies")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    date, sales = parse_date("order_date"), parse_number("sales")
+    complete_flag = date.isNotNull() & sales.isNotNull()
+    complete = parse_orders(groups.filter(complete_flag).select(*ORDER_FIELDS))
+    q_fill = learn_fill_values(complete, [], ["quantity"]).numbers.get("quantity")
+    quantity = F.coalesce(parse_number("quantity"), F.lit(q_fill).cast("double"))
+    clean_flag = complete_flag & (sales > 0) & F.coalesce(quantity > 0, F.lit(False))
+    counts = groups.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct"),
+        F.count_if(complete_flag).cast("bigint").alias("complete"),
+        F.count_if(clean_flag).cast("bigint").alias("clean"),
+    )
+    return counts.unpivot([], ["raw", "distinct", "complete", "clean"], "stage", "rows")
 
 
 def repeat_rows(groups: DataFrame, times: Column, chunk: int = 65536) -> DataFrame:
