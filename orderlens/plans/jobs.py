@@ -180,6 +180,10 @@ def run_top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.top_products_by_region(_clean(spark, tables_dir))
 
 
+def run_bootstrap_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bootstrap_group_totals(_clean(spark, tables_dir), key="category")
+
+
 def run_sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_dashboard(_feed(spark, tables_dir))
 
