@@ -82,7 +82,10 @@ def bootstrap_group_totals(
     rows = clean.filter(F.col(key).isNotNull()).select(
         F.col(key).cast("string").alias("group_key"), F.col(measure).cast("double").alias("value")
     )
-    partial = rows.mapInPandas(
+    # Sorting within each partition makes the draws depend on the partition's
+    # rows only, not on the order they arrive in, so a retried task or a rerun
+    # on the same partitioning draws the same weights.
+    partial = rows.sortWithinPartitions("group_key", "value").mapInPandas(
         _replicate_sums(draws, seed),
         "group_key string, replicate int, sum_wx double, sum_w double",
     )

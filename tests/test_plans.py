@@ -80,3 +80,10 @@ def test_bootstrap_with_many_groups(spark, sf001):
     for r in rows:
         assert abs(r["total"] - float(expected[r["group_key"]])) < 1e-6
         assert r["low"] <= r["total"] <= r["high"]
+
+
+def test_bootstrap_is_reproducible(spark, sf001):
+    clean = cleaning.clean_orders(read_order_feed(spark, sf001))
+    a = sorted(tuple(r) for r in bootstrap_group_totals(clean, key="region", draws=200).collect())
+    b = sorted(tuple(r) for r in bootstrap_group_totals(clean, key="region", draws=200).collect())
+    assert a == b
