@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import exact_mean, exact_sum
+from orderlens.functions.money import exact_sum
 from orderlens.functions.parsing import is_missing, parse_number
 from orderlens.operators.cleaning import order_fields_as_text
 from orderlens.schema import NUMBER_FIELDS, ORDER_FIELDS
@@ -74,8 +74,10 @@ def describe_numeric_columns(feed: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles (linear interpolation) and max
     of parsed sales, profit and quantity over all raw rows.
 
-    Quartiles are exact: each partition sends a value-to-count map and the
-    maps are merged once, so memory follows the distinct values, not rows.
+    The mean is the exact decimal sum, as a double, over the count, so it
+    does not depend on how rows are partitioned. Quartiles are exact: each
+    partition sends a value-to-count map and the maps are merged once, so
+    memory follows the distinct values, not rows.
     """
     nums = _numbers(feed)
     aggs = []
@@ -85,7 +87,7 @@ def describe_numeric_columns(feed: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.count(x).alias("count"),
-                exact_mean(exact_sum(x), F.count(x)).cast("double").alias("mean"),
+                F.try_divide(exact_sum(x).cast("double"), F.count(x)).alias("mean"),
                 F.stddev_samp(x).alias("std"),
                 F.min(x).alias("min"),
                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),

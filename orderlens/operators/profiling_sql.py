@@ -51,7 +51,8 @@ NULL_COUNTS_SQL = "\nUNION ALL\n".join(
 _NUMBERS = "SELECT " + ", ".join(f"{_number(c)} AS {c}" for c in ["sales", "profit", "quantity"]) + " FROM order_feed"
 
 DESCRIBE_NUMERIC_COLUMNS_SQL = f"WITH nums AS ({_NUMBERS})\n" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, "
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, "
+    f"CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE) / count({c}) AS mean, "
     f"stddev_samp({c}) AS std, min({c}) AS min, quantile_cont({c}, 0.25) AS p25, "
     f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max FROM nums"
     for c in ["sales", "profit", "quantity"]
