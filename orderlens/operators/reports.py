@@ -291,3 +291,15 @@ def top_products_by_region(clean: DataFrame, n: int = 3) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("region", "rank", "product_name", F.col("s").cast("double").alias("sales"))
     )
+
+
+def best_group(rows: DataFrame, key: str, measure: str = "sales") -> DataFrame:
+    """The non-null ``key`` value with the largest exact total of ``measure``,
+    a tie going to the smallest value in code-point order; one row, with
+    null when no row has a key. Totals per key are a grouped aggregate, and
+    the pick is a one-row ``min_by`` over (-total, key)."""
+    totals = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(exact_sum(measure).alias("total"))
+    return totals.agg(
+        F.min_by(key, F.struct((-F.col("total")).alias("k"), F.col(key))).alias(key),
+        F.max("total").cast("double").alias("total"),
+    )

@@ -154,3 +154,11 @@ def test_correlation_with_constant_year_is_null(edge_clean):
 
 def test_monthly_trend_of_empty_input_is_empty(spark, edge_clean):
     assert reports.monthly_sales_trend(edge_clean.limit(0)).count() == 0
+
+
+def test_best_group(spark, edge_clean):
+    row = reports.best_group(edge_clean, "region").first()
+    assert (row["region"], row["total"]) == ("West", 350.0)
+    tie = spark.createDataFrame([("b", 5.0), ("a", 5.0), (None, 9.0)], "k string, sales double")
+    assert reports.best_group(tie, "k").first()["k"] == "a"
+    assert reports.best_group(tie.filter("k is null"), "k").first()["k"] is None
