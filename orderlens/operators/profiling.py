@@ -133,3 +133,33 @@ def approx_numeric_quartiles(feed: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("s.q")[1].alias("p50"),
         F.col("s.q")[2].alias("p75"),
     )
+
+
+def late_order_arrivals(feed: DataFrame) -> DataFrame:
+    """How late feed rows arrive: rows with a valid order date, bucketed by
+    days from the order date to the (UTC) arrival date, with their count,
+    exact sales total (unparseable sales ignored) and the largest delay.
+
+    Buckets: 'before_order' (negative), 'under_20_days', '20_to_400_days'
+    and 'over_400_days'. One grouped aggregate with a handful of keys.
+    """
+    from orderlens.functions.parsing import parse_date
+
+    arrival = F.to_date(F.to_utc_timestamp(F.col("received_at"), F.current_timezone()))
+    delay = F.datediff(arrival, parse_date("order_date"))
+    bucket = (
+        F.when(delay < 0, "before_order")
+        .when(delay < 20, "under_20_days")
+        .when(delay <= 400, "20_to_400_days")
+        .otherwise("over_400_days")
+    )
+    rows = feed.select(delay.alias("delay"), bucket.alias("arrival_delay"), parse_number("sales").alias("sales"))
+    return (
+        rows.filter(F.col("delay").isNotNull())
+        .groupBy("arrival_delay")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.coalesce(exact_sum("sales"), F.lit(0)).cast("double").alias("sales"),
+            F.max("delay").cast("int").alias("max_delay_days"),
+        )
+    )

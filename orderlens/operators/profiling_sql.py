@@ -3,7 +3,7 @@ the Spark jobs and compare rows."""
 
 from __future__ import annotations
 
-from orderlens.operators.cleaning_sql import _TOKENS, _number
+from orderlens.operators.cleaning_sql import _TOKENS, _date, _number
 
 _ORDER_FIELDS = [
     "order_id",
@@ -57,3 +57,16 @@ DESCRIBE_NUMERIC_COLUMNS_SQL = f"WITH nums AS ({_NUMBERS})\n" + "\nUNION ALL\n".
     f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max FROM nums"
     for c in ["sales", "profit", "quantity"]
 )
+
+LATE_ORDER_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) - ({_date('order_date')}) AS delay,
+         CAST({_number('sales')} AS DECIMAL(38,10)) AS sales
+  FROM order_feed
+)
+SELECT CASE WHEN delay < 0 THEN 'before_order' WHEN delay < 20 THEN 'under_20_days'
+            WHEN delay <= 400 THEN '20_to_400_days' ELSE 'over_400_days' END AS arrival_delay,
+       CAST(count(*) AS BIGINT) AS orders, CAST(coalesce(sum(sales), 0) AS DOUBLE) AS sales,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM r WHERE delay IS NOT NULL GROUP BY 1
+"""

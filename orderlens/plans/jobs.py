@@ -137,6 +137,10 @@ def run_duplicate_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.duplicate_row_count(_feed(spark, tables_dir))
 
 
+def run_late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.late_order_arrivals(_feed(spark, tables_dir))
+
+
 def run_approx_numeric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_numeric_quartiles(_feed(spark, tables_dir))
 

@@ -53,6 +53,7 @@ CASES = {
     "column_profile": (jobs.run_column_profile, profiling_sql.COLUMN_PROFILE_SQL),
     "null_counts": (jobs.run_null_counts, profiling_sql.NULL_COUNTS_SQL),
     "describe_numeric_columns": (jobs.run_describe_numeric_columns, profiling_sql.DESCRIBE_NUMERIC_COLUMNS_SQL),
+    "late_order_arrivals": (jobs.run_late_order_arrivals, profiling_sql.LATE_ORDER_ARRIVALS_SQL),
     "ingest_csv_files": (jobs.run_ingest_csv_files, csv_lines_sql.INGEST_CSV_FILES_SQL),
     "stream_order_files": (stream_jobs.run_stream_order_files, csv_lines_sql.INGEST_CSV_FILES_SQL),
     "stream_clean_feed": (stream_jobs.run_stream_clean_feed, pipelines_sql.STREAM_CLEAN_FEED_SQL),
