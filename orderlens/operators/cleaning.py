@@ -122,9 +122,21 @@ def _most_frequent(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def _medians(rows: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, median) for each column: the exact median of its non-null
-    values, the mean of the two middle values for an even count."""
-    one_row = rows.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns])
-    return one_row.unpivot([], columns, "column_name", "median")
+    values, the mean of the two middle values for an even count.
+
+    Values are first counted per (column, value) across the cluster, so the
+    final per-column step receives each distinct value once with its count,
+    not one value map per input partition.
+    """
+    long = rows.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
+        ).alias("p")
+    ).select("p.*").filter(F.col("v").isNotNull())
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    medians = counts.groupBy("column_name").agg(F.percentile("v", F.lit(0.5), F.col("n")).alias("median"))
+    names = rows.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(medians, "column_name", "left").select("column_name", F.col("median").cast("double"))
 
 
 def fill_text_modes(rows: DataFrame) -> DataFrame:

@@ -75,36 +75,41 @@ def describe_numeric_columns(feed: DataFrame) -> DataFrame:
     of parsed sales, profit and quantity over all raw rows.
 
     The mean is the exact decimal sum, as a double, over the count, so it
-    does not depend on how rows are partitioned. Quartiles are exact: each
-    partition sends a value-to-count map and the maps are merged once, so
-    memory follows the distinct values, not rows.
+    does not depend on how rows are partitioned. Quartiles are exact: values
+    are first counted per (column, value) across the cluster and the
+    quartiles taken over those counts, so the final step per column sees
+    each distinct value once.
     """
     nums = _numbers(feed)
-    aggs = []
-    for c in NUMBER_FIELDS:
-        x = F.col(c)
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.try_divide(exact_sum(x).cast("double"), F.count(x)).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-                F.max(x).alias("max"),
-            ).alias(c)
+    long = nums.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in NUMBER_FIELDS])).alias("p")
+    ).select("p.*")
+    moments = long.groupBy("column_name").agg(
+        F.count("v").cast("bigint").alias("count"),
+        F.try_divide(exact_sum("v").cast("double"), F.count("v")).alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    counts = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = counts.groupBy("column_name").agg(
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q")
+    )
+    names = feed.sparkSession.createDataFrame([(c,) for c in NUMBER_FIELDS], "column_name string")
+    return (
+        names.join(moments, "column_name", "left")
+        .join(quartiles, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            "std",
+            "min",
+            F.col("q")[0].alias("p25"),
+            F.col("q")[1].alias("p50"),
+            F.col("q")[2].alias("p75"),
+            "max",
         )
-    wide = nums.agg(*aggs)
-    return wide.select(F.explode(F.array(*[F.col(c) for c in NUMBER_FIELDS])).alias("s")).select(
-        "s.column_name",
-        F.col("s.count").cast("bigint").alias("count"),
-        "s.mean",
-        "s.std",
-        "s.min",
-        F.col("s.q")[0].alias("p25"),
-        F.col("s.q")[1].alias("p50"),
-        F.col("s.q")[2].alias("p75"),
-        "s.max",
     )
 
 
