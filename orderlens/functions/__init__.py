@@ -10,7 +10,7 @@ from orderlens.functions.parsing import (
     parse_request_number,
     request_number_is_valid,
 )
-from orderlens.functions.money import exact_sum, money, round_half_up
+from orderlens.functions.money import exact_mean, exact_sum, money, money_label, round_half_up
 
 __all__ = [
     "MISSING_TOKENS",
@@ -20,7 +20,9 @@ __all__ = [
     "parse_number",
     "parse_request_number",
     "request_number_is_valid",
+    "exact_mean",
     "exact_sum",
     "money",
+    "money_label",
     "round_half_up",
 ]

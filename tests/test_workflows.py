@@ -51,3 +51,15 @@ def test_training_accuracy_on_generated_orders(spark, data_root, scratch_dir):
     r2 = {r["model"]: r["r2"] for r in run.metrics.collect()}
     assert r2["Linear Regression"] > 0.8
     assert r2["Random Forest Regressor"] > 0.8
+
+
+def test_eda_report_notes_failed_light_cleaning(spark):
+    t0 = dt.datetime(2024, 5, 1)
+    # A made-up row with a malformed date.
+    bad = ROWS + [("R-9", "31/12/2024", "East", "Furniture", "Chairs", "Stool", "5.00", "1.00", "1")]
+    feed = spark.createDataFrame([r + ("f.csv", t0) for r in bad], ORDER_FEED_SCHEMA)
+    report = eda_notebook_report(feed).collect()
+    status = [r["value"] for r in report if r["section"] == "light_cleaning"]
+    assert len(status) == 1 and status[0].startswith("failed:") and "31/12/2024" in status[0]
+    assert "monthly_sales_trend" not in {r["section"] for r in report}
+    assert {"preview", "profile", "describe", "missing", "duplicates"} <= {r["section"] for r in report}
