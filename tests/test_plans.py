@@ -87,3 +87,22 @@ def test_bootstrap_is_reproducible(spark, sf001):
     a = sorted(tuple(r) for r in bootstrap_group_totals(clean, key="region", draws=200).collect())
     b = sorted(tuple(r) for r in bootstrap_group_totals(clean, key="region", draws=200).collect())
     assert a == b
+
+
+def test_approx_quartiles_rank_error(spark, sf001):
+    import numpy as np
+
+    from orderlens.operators import profiling
+
+    feed = read_order_feed(spark, sf001)
+    values = profiling._numbers(feed).toPandas()
+    for r in profiling.approx_numeric_quartiles(feed).collect():
+        v = np.sort(values[r["column_name"]].dropna().to_numpy())
+        n = len(v)
+        assert r["n"] == n
+        for q, key in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            x = r[key]
+            lo, hi = np.searchsorted(v, x, "left"), np.searchsorted(v, x, "right") - 1
+            assert lo <= hi, f"{x} does not occur in {r['column_name']}"
+            target = q * (n - 1)
+            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
