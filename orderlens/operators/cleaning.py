@@ -274,8 +274,10 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("distinct"),
         F.count_if(complete_flag).cast("bigint").alias("complete"),
         F.count_if(clean_flag).cast("bigint").alias("clean"),
-    )
-    return counts.unpivot([], ["raw", "distinct", "complete", "clean"], "stage", "rows")
+    ).first()
+    groups.unpersist()
+    stages = ["raw", "distinct", "complete", "clean"]
+    return feed.sparkSession.createDataFrame([(s, counts[s]) for s in stages], "stage string, rows bigint")
 
 
 def repeat_rows(groups: DataFrame, times: Column, chunk: int = 65536) -> DataFrame:

@@ -59,7 +59,7 @@ def ingest_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     is not the expected header and 'field_count' for a line without exactly
     nine fields. Header and blank lines produce nothing.
     """
-    split = split_lines(lines).persist()
+    split = split_lines(lines)
     good_file = split.filter(F.col("header_ok") & (F.col("line_no") > 1) & ~F.col("blank"))
     rows = good_file.filter(F.size("fields") == len(ORDER_FIELDS)).select(
         "file_name",
