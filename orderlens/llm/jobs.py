@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_mix, line_cleaning, packing, quality_ranking, token_counts, token_files
+from orderlens.llm import language_mix, line_cleaning, near_duplicates, packing, quality_ranking, token_counts, token_files
 from orderlens.llm.text_io import read_documents
 from orderlens.session import scratch_path
 
@@ -58,3 +58,8 @@ def write_corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document under a byte-level vocabulary."""
     return token_counts.count_tokens(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, at a similarity of 0.85."""
+    return near_duplicates.near_duplicates(read_documents(spark, tables_dir), percent=85)
