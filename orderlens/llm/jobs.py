@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_mix, line_cleaning, near_duplicates, packing, quality_ranking, token_counts, token_files
+from orderlens.llm import language_mix, line_cleaning, near_duplicates, packing, passages, quality_ranking, token_counts, token_files
 from orderlens.llm.text_io import read_documents
 from orderlens.session import scratch_path
 
@@ -63,3 +63,8 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, at a similarity of 0.85."""
     return near_duplicates.near_duplicates(read_documents(spark, tables_dir), percent=85)
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents."""
+    return passages.repeated_passages(read_documents(spark, tables_dir))
