@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_mix, line_cleaning, near_duplicates, packing, passages, quality_ranking, token_counts, token_files
+from orderlens.llm import fingerprints, language_mix, line_cleaning, near_duplicates, packing, passages, pieces, quality_ranking, token_counts, token_files
 from orderlens.llm.text_io import read_documents
 from orderlens.session import scratch_path
 
@@ -68,3 +68,21 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat across documents."""
     return passages.repeated_passages(read_documents(spark, tables_dir))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, held against an edited copy and the next one."""
+    return fingerprints.fingerprints(read_documents(spark, tables_dir))
+
+
+def round_trip_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as subword pieces and back: number and hash of its ids,
+    and the digest of the decoded text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read_documents(spark, tables_dir), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.xxhash64("ids").alias("ids_hash"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

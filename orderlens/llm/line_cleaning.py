@@ -131,18 +131,25 @@ def clean_lines(
         for rule in ("punctuation", "navigation", "boilerplate")
     }
     visible_left = F.char_length(F.regexp_replace("cleaned_text", SPACE + "+", ""))
-    docs = docs.withColumns(
-        {
-            "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-            "base_failed": (F.col("n_words") < min_words)
-            | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
-            "lost_chars": F.when(F.size(F.filter("judged", lambda x: x["rule"].isNotNull())) == 0, F.lit(0).cast("long")).otherwise(
-                F.col("word_chars") - visible_left
-            ),
-            **removed,
-        }
+    measured = {
+        "cleaned_text": F.col("cleaned_text"),
+        "n_words": F.col("n_words"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("long"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "n_repeat_words": F.col("n_repeat_words"),
+        "lost_chars": F.when(F.forall("judged", lambda x: x["rule"].isNull()), F.lit(0).cast("long")).otherwise(
+            F.col("word_chars") - visible_left
+        ),
+        **removed,
+    }
+    # A generator keeps later filters on these columns above it; pushed below,
+    # a filter would repeat all the work on the text once more.
+    docs = docs.select("doc_id", F.inline(F.array(F.struct(*[value.alias(name) for name, value in measured.items()]))))
+    base_failed = (F.col("n_words") < min_words) | (
+        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
+    docs = docs.withColumn("base_failed", base_failed)
     kept = ~F.col("base_failed") & (100 * F.col("lost_chars") <= max_lost_percent * F.col("word_chars"))
     return docs.select(
         "doc_id",
