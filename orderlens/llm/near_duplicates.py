@@ -172,7 +172,7 @@ def _node_links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     sets = written(texts.dropDuplicates(["doc_id"]).mapInArrow(_sets, "id long, shingles array<long>"), "shingle-sets")
 
     least = percent / 100 - ESTIMATE_MARGIN
-    low = nodes.select("id", "n_shingles", "low_bits")
+    low = nodes.select("id", "n_shingles", "low_bits", "bands")
     a = low.select(F.col("id").alias("a"), F.col("low_bits").alias("a_low"))
     b = low.select(F.col("id").alias("b"), F.col("low_bits").alias("b_low"))
     to_hub = members.drop("n").join(hubs, "bucket").where("id <> hub")
@@ -202,14 +202,18 @@ def _node_links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.col("able") >= percent * F.col("n_shingles"))
     )
     candidates = written(open_members.join(able, "id"), "open-candidates")
-    left = candidates.where("not settled").select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "settled", "able", "n_shingles", "low_bits")])
-    right = candidates.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "settled", "able", "n_shingles", "low_bits")])
+    sides = ("id", "settled", "able", "n_shingles", "low_bits", "bands")
+    left = candidates.where("not settled").select("bucket", *[F.col(c).alias(f"a_{c}") for c in sides])
+    right = candidates.select("bucket", *[F.col(c).alias(f"b_{c}") for c in sides])
     most_common = F.least("a_able", "b_able")
     rest = (
         left.join(right, "bucket")
         .where("b_settled or a_id < b_id")
         .where((100 + percent) * most_common >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles")))
         .where(estimated_similarity("a_low_bits", "b_low_bits") >= least)
+        # A pair that agrees in many bands is taken up in the first of them. If
+        # both are settled there, they are connected already.
+        .where(F.array_intersect("a_bands", "b_bands")[0] == F.col("bucket"))
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
         .distinct()
     )
