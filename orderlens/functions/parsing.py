@@ -15,15 +15,15 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point and fraction), optional exponent; spaces around allowed.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # A form entry, after surrounding white space is stripped: the same number
 # without spaces, or nan in any case.
-REQUEST_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-REQUEST_NAN_PATTERN = r"^[+-]?[nN][aA][nN]$"
+REQUEST_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+REQUEST_NAN_PATTERN = r"^[+-]?[nN][aA][nN]\z"
 
 # Exactly four-digit year, two-digit month, two-digit day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 

@@ -204,19 +204,16 @@ def learn_fill_values(
 # ---------------------------------------------------------------------------
 
 
-def clean_orders_with_fills(feed: DataFrame) -> tuple[DataFrame, FillValues, DataFrame]:
-    """Clean the feed; also return the fill values and the persisted rows of
-    step 2 they were learned from (callers may unpersist them)."""
-    complete = drop_incomplete_orders(feed).persist(StorageLevel.MEMORY_AND_DISK)
+def clean_orders(feed: DataFrame) -> DataFrame:
+    """Typed, de-duplicated, filled order rows with positive sales and quantity.
+
+    Nothing is cached: Spark would answer later reads of the same folder from
+    the cache even after new files arrived there.
+    """
+    complete = drop_incomplete_orders(feed)
     fills = learn_fill_values(complete, TEXT_FIELDS, ["profit", "quantity"])
     clean = fills.apply(complete).filter((F.col("sales") > 0) & (F.col("quantity") > 0))
-    return add_date_parts(clean), fills, complete
-
-
-def clean_orders(feed: DataFrame) -> DataFrame:
-    """Typed, de-duplicated, filled order rows with positive sales and quantity."""
-    clean, _, _ = clean_orders_with_fills(feed)
-    return clean
+    return add_date_parts(clean)
 
 
 def check_order_dates_strict(feed: DataFrame) -> DataFrame:
@@ -245,9 +242,7 @@ def clean_orders_for_eda(feed: DataFrame) -> DataFrame:
     quantity are never filled.
     """
     require_valid_order_dates(feed)
-    rows = add_date_parts(parse_orders(drop_duplicate_orders(feed))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    rows = add_date_parts(parse_orders(drop_duplicate_orders(feed)))
     fills = learn_fill_values(rows, TEXT_FIELDS, ["profit"])
     return fills.apply(rows)
 
@@ -282,12 +277,15 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
 
 def repeat_rows(groups: DataFrame, times: Column, chunk: int = 65536) -> DataFrame:
     """Emit each row ``times`` times without building one huge array: first
-    one row per chunk of at most ``chunk`` copies, then the copies. Rows
-    with a count of zero or less produce nothing."""
+    one row per chunk of at most ``chunk`` copies, then the copies. The chunks
+    are dealt out over tasks in between, so no task emits a whole hot group.
+    Rows with a count of zero or less produce nothing."""
+    # With a number given, adaptive execution leaves the small partitions apart.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_chunks = F.ceil(times / F.lit(chunk)).cast("int")
     chunked = groups.filter(times > 0).withColumn("_times", times.cast("long")).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))
-    )
+    ).repartition(tasks, "_chunk", *groups.columns)
     in_chunk = F.least(F.lit(chunk).cast("long"), F.col("_times") - F.col("_chunk").cast("long") * chunk)
     return chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk))).drop(
         "_times", "_chunk", "_copy"
@@ -303,9 +301,7 @@ def quarantine_rejected_orders(feed: DataFrame) -> DataFrame:
     holding all its copies.
     """
     text = order_fields_as_text(feed)
-    groups = text.groupBy(*ORDER_FIELDS).agg(F.count(F.lit(1)).alias("copies")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    groups = text.groupBy(*ORDER_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
     duplicates = repeat_rows(groups.filter(F.col("copies") > 1), F.col("copies") - 1).select(
         *ORDER_FIELDS, F.lit("duplicate").alias("reason")
     )

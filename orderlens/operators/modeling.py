@@ -169,11 +169,12 @@ def linear_regression() -> LinearRegression:
 
 
 def random_forest(
-    trees: int = 150, depth: int = 10, seed: int = 42, max_bins: int = 32, memory_mb: int = 256
+    trees: int = 150, depth: int = 10, seed: int = 42, max_bins: int = 32, memory_mb: int = 32
 ) -> RandomForestRegressor:
     """Bagged regression trees on bootstrap samples; every split may use all
     features. ``memory_mb`` bounds the split statistics a task gathers per
-    pass over the data; it changes how many passes are made, not the trees."""
+    pass over the data; it changes how many passes are made, not the trees. The
+    default suits small heaps; raise it on large executors."""
     return RandomForestRegressor(
         featuresCol="vector", labelCol="sales", predictionCol="prediction",
         numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="all",
@@ -182,16 +183,6 @@ def random_forest(
     )
 
 
-def split_memory_mb(spark: SparkSession) -> int:
-    """Memory for one task's split statistics: 256 MB, less when a local
-    session's heap is small, so concurrent tasks never exhaust it."""
-    if not spark.sparkContext.master.startswith("local"):
-        return 256
-    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    cores = spark.sparkContext.defaultParallelism or 1
-    return int(max(16, min(256, heap / (1024 * 1024) / (4 * cores))))
-
-
 def fit_model(train: DataFrame, encoder: FeatureEncoder, model_name: str, forest_params: dict | None = None):
     """Fit the named regressor on training rows of clean orders.
 
@@ -208,8 +199,7 @@ def fit_model(train: DataFrame, encoder: FeatureEncoder, model_name: str, forest
     if model_name == LINEAR:
         estimator = linear_regression()
     else:
-        params = {"memory_mb": split_memory_mb(train.sparkSession), **(forest_params or {})}
-        estimator = random_forest(**params)
+        estimator = random_forest(**(forest_params or {}))
     regressor = estimator.fit(stage.transform(train))
     return PipelineModel(stages=[stage, regressor])
 

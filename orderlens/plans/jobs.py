@@ -251,14 +251,28 @@ def run_load_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 # --- modelling ------------------------------------------------------------------
 
-# Training runs of this process, by application and table folder, so the
-# jobs that read one run's outputs share it instead of training again.
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
-
-
-def trained_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> TrainingRun:
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    if out_dir is None and key in _RUNS:
+# Training runs of this process by the feed files they saw, so that jobs which
+# read one run's outputs share it until the feed changes.
+_RUNS: dict[tuple, TrainingRun] = {}
+
+
+def _feed_version(spark: SparkSession, tables_dir: str) -> tuple:
+    """Application, and name, size and time of every file of the order feed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, "order_feed"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return (spark.sparkContext.applicationId, *sorted(found))
+
+
+def trained_run(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, again: bool = False
+) -> TrainingRun:
+    """The training run over the folder's feed; ``again`` trains in any case."""
+    key = _feed_version(spark, tables_dir)
+    if out_dir is None and not again and key in _RUNS:
         return _RUNS[key]
     run = train_sales_model(_feed(spark, tables_dir), _out(spark, out_dir, "training"))
     _RUNS[key] = run
@@ -288,7 +302,7 @@ def run_assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_train_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trained_run(spark, tables_dir, out_dir=None).metrics
+    return trained_run(spark, tables_dir, again=True).metrics
 
 
 def run_fit_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 forest regressor for sales, compare them on held-out rows and save the
 better one with its metadata.
 
-Clean rows and the split are persisted because several outputs read them;
+Clean rows are written once with the run because several outputs read them;
 every output is written with overwrite, so a rerun after a stop replaces
 everything it wrote before.
 """
@@ -12,12 +12,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators import reports
-from orderlens.operators.cleaning import clean_orders_with_fills
+from orderlens.operators.cleaning import clean_orders
 from orderlens.operators.modeling import (
     FOREST,
     LINEAR,
@@ -83,13 +82,16 @@ def train_sales_model(
     table is replaced in that database over JDBC.
     """
     spark = feed.sparkSession
-    clean, _, complete = clean_orders_with_fills(feed)
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every output reads the same rows: one written copy serves them all, and a
+    # later run never sees it.
+    split_path = os.path.join(out_dir, "model_rows")
+    holdout_split(clean_orders(feed)).write.mode("overwrite").parquet(split_path)
+    split = spark.read.parquet(split_path)
+    clean = split.drop("is_test")
 
     for name, build in CHART_TABLES.items():
         build(clean).write.mode("overwrite").parquet(os.path.join(out_dir, "charts", name))
 
-    split = holdout_split(clean).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     encoder = fit_encoder(train)
@@ -123,7 +125,6 @@ def train_sales_model(
     if jdbc_url:
         write_sales_table_jdbc(clean, jdbc_url, properties=jdbc_properties)
 
-    complete.unpersist()
     return TrainingRun(
         out_dir=out_dir,
         metrics=metrics,

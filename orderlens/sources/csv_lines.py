@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import null_if_missing
 from orderlens.schema import CSV_HEADER, ORDER_FIELDS
 
-# One CSV field: a double-quoted run (quotes doubled inside) or any text up
-# to the next comma; each field starts at the line start or after a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field of a line that a comma was put in front of: any text up to the
+# next comma outside double quotes. The possessive parts never backtrack, so
+# fields may be of any length.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
+QUOTED_PART = r'"((?:[^"]++|"")*+)(?:"|$)'
 
 BAD_HEADER = "bad_header"
 FIELD_COUNT = "field_count"
 
 
 def _unquote(field):
-    quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The field without the quotes around its quoted parts; doubled quotes
+    become one."""
+    inner = F.regexp_replace(field, QUOTED_PART, "$1")
+    return F.when(F.contains(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         cleaned.join(headers, "file_name", "left")
         .withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
         .withColumn("blank", F.col("text").rlike(r"^\s*$"))
-        .withColumn("fields", F.regexp_extract_all("text", F.lit(FIELD_PATTERN), 1))
+        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), 1))
     )
 
 

@@ -28,7 +28,7 @@ headers AS (
 ),
 split AS (
   SELECT c.*, coalesce(h.header_ok, false) AS header_ok, regexp_full_match(c.text, '\\s*') AS blank,
-         regexp_extract_all(c.text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+         regexp_extract_all(',' || c.text, ',((?:[^",]|"[^"]*(?:"|$))*)', 1) AS fields
   FROM cleaned AS c LEFT JOIN headers AS h USING (file_name)
 )
 """

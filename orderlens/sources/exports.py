@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +52,19 @@ def export_orders_csv(clean: DataFrame, path: str) -> DataFrame:
     return read_csv(clean.sparkSession, path, clean.schema)
 
 
+def _holds_csv(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return any(status.getPath().getName().endswith(".csv") for status in fs.listStatus(hpath))
+
+
 def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     """The nine order fields of an export as text, rows unchanged.
 
-    A Parquet export is read with the nine fields cast to text; a CSV export
-    with a fixed schema of nine text fields.
+    A CSV export is read with a fixed schema of nine text fields, a Parquet
+    export with the nine fields cast to text. The files tell which it is, since
+    a generated sample is CSV under whatever name the export has.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if not _holds_csv(spark, path):
         df = spark.read.parquet(path)
         return df.select(*[F.col(c).cast("string").alias(c) for c in ORDER_FIELDS])
     csv = read_csv(spark, path, T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(9)]))
@@ -97,6 +103,18 @@ def load_or_generate_orders(
     return read_order_export(spark, path)
 
 
+def _stored_amount(name: str) -> Column:
+    """The amount as decimal(10,2); one that is too large fails the job, naming
+    its order, so no money vanishes from the table."""
+    amount = F.round(F.col(name), 2).try_cast("decimal(10,2)")
+    problem = F.concat(F.lit(f"{name} does not fit the stored table in order "), F.coalesce("order_id", F.lit("null")))
+    return (
+        F.when(amount.isNull() & F.col(name).isNotNull(), F.raise_error(problem).cast("decimal(10,2)"))
+        .otherwise(amount)
+        .alias(name)
+    )
+
+
 def to_stored_types(clean: DataFrame) -> DataFrame:
     """Clean orders in the stored table's types: money as decimal(10,2) and
     quantity as int, both rounded half up first."""
@@ -107,8 +125,8 @@ def to_stored_types(clean: DataFrame) -> DataFrame:
         "category",
         "sub_category",
         "product_name",
-        F.round(F.col("sales"), 2).try_cast("decimal(10,2)").alias("sales"),
-        F.round(F.col("profit"), 2).try_cast("decimal(10,2)").alias("profit"),
+        _stored_amount("sales"),
+        _stored_amount("profit"),
         F.round(F.col("quantity"), 0).try_cast("int").alias("quantity"),
         F.col("order_year").cast("int").alias("order_year"),
         F.col("order_month").cast("int").alias("order_month"),
@@ -141,7 +159,7 @@ def load_sales_table(
 # Column types of the database table, as the reports expect them.
 JDBC_COLUMN_TYPES = (
     "order_id VARCHAR(20), region VARCHAR(50), category VARCHAR(100), sub_category VARCHAR(100), "
-    "product_name VARCHAR(150), sales DECIMAL(10,2), profit DECIMAL(10,2), quantity INT, "
+    "product_name VARCHAR(400), sales DECIMAL(10,2), profit DECIMAL(10,2), quantity INT, "
     "order_year INT, order_month INT"
 )
 

@@ -20,38 +20,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# A read task carrying more than this is worth splitting when cores are idle.
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-
-def _size_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Spread a scan that Spark cannot split (one file with one row group)
-    over idle cores before the row-level parsing and map-side aggregation.
-
-    Only applies when there are fewer read tasks than cores and each would
-    carry more than SPREAD_BYTES_PER_TASK; a table stored as many files or
-    row groups is read as it is, so on a cluster this normally does nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = min(cores, max(1, size_bytes // SPREAD_BYTES_PER_TASK))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> DataFrame:
     path = table_path(base_dir, name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return spread(reader.parquet(path), _size_bytes(spark, path))
+    return reader.parquet(path)
 
 
 def read_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
