@@ -15,11 +15,13 @@ from orderlens.llm.text_io import read_documents, written
 
 
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` joined to new texts (doc_id, new_text); its length is renewed."""
-    joined = docs.join(texts, "doc_id").withColumn("text", F.col("new_text"))
+    """``docs`` joined to new texts (doc_id, new_text); n_chars is renewed."""
+    text = F.col("new.new_text")
+    renewed = {"doc_id": F.col("doc_id"), "text": text.alias("text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        renewed["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    joined = docs.alias("old").join(texts.alias("new"), "doc_id")
+    return joined.select(*[renewed.get(c, F.col(f"old.`{c}`")) for c in docs.columns])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

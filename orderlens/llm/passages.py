@@ -222,20 +222,21 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = passages.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct(F.col("start_char").alias("at"), F.col("n_chars").alias("n")))).alias("_cuts")
     )
+    text = F.col("old.text")
     rest = F.aggregate(
-        "_cuts",
+        "cut._cuts",
         F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, cut: F.struct(
-            F.concat(
-                done["text"], F.col("text").substr(done["at"] + 1, F.greatest(cut["at"] - done["at"], F.lit(0)))
-            ).alias("text"),
+            F.concat(done["text"], text.substr(done["at"] + 1, F.greatest(cut["at"] - done["at"], F.lit(0)))).alias("text"),
             F.greatest(done["at"], cut["at"] + cut["n"]).alias("at"),
         ),
-        lambda done: F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.char_length("text"))),
+        lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.char_length(text))),
     )
-    cut = docs.join(cuts, "doc_id", "left").withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(rest))
-    cut = cut.where(F.col("_cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    whole = F.col("cut._cuts").isNull()
+    renewed = {"doc_id": F.col("doc_id"), "text": F.when(whole, text).otherwise(rest).alias("text")}
     if "n_chars" in docs.columns:
-        changed = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("_cuts").isNull(), F.col("n_chars")).otherwise(changed))
-    return cut.select(*docs.columns)
+        length = F.char_length(rest).cast(docs.schema["n_chars"].dataType)
+        renewed["n_chars"] = F.when(whole, F.col("old.n_chars")).otherwise(length).alias("n_chars")
+    joined = docs.alias("old").join(cuts.alias("cut"), "doc_id", "left")
+    left = joined.where(whole | rest.rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[renewed.get(c, F.col(f"old.`{c}`")) for c in docs.columns])
