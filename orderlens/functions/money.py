@@ -1,7 +1,8 @@
 """Exact sums and half-up rounding of money values.
 
 Double sums depend on the order rows arrive in, so totals are summed as
-decimals and turned back into doubles once, at the end.
+decimals and turned back into doubles once, at the end. Amounts too large for
+those decimals fall back to a double sum.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 # Wide enough for any order value with up to ten decimals, summed over
 # trillions of rows.
 EXACT = "decimal(38,10)"
+EXACT_LIMIT = 1e28
 
 
 def _col(c: Column | str) -> Column:
@@ -19,8 +21,10 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column as an exact decimal (null when no value)."""
-    return F.sum(_col(c).cast(EXACT))
+    """Exact sum of a double column, as a double (null when no value)."""
+    value = _col(c)
+    exact = F.try_sum(value.try_cast(EXACT)).cast("double")
+    return F.coalesce(F.when(F.max(F.abs(value)) < EXACT_LIMIT, exact), F.sum(value))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:
@@ -34,8 +38,9 @@ def money(c: Column | str) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """Exact decimal mean from a decimal sum and a count; null when count is 0."""
-    return F.try_divide(total, count.cast("decimal(20,0)"))
+    """Mean from an exact sum and a count; null when count is 0. Ten decimals
+    are kept, so that a mean halfway between two cents rounds up."""
+    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), 10)
 
 
 def money_label(c: Column | str) -> Column:

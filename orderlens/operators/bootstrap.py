@@ -1,67 +1,49 @@
 """Bootstrap intervals for group totals, as drawn as error bars on bar charts.
 
-A replicate total of a group is the total of n rows drawn with replacement
-from its n rows. Drawing multinomial counts needs the whole group in one
-place, so instead each row gets an independent Poisson(1) weight per
-replicate (the Poisson bootstrap): replicate sums then add up across
-partitions. Every partition reduces its rows to one (sum of w*x, sum of w)
-pair per group and replicate, Spark sums those pairs per (group, replicate),
-and each group's replicates are scaled to n rows (n * sum(w*x) / sum(w))
-before the percentiles are taken. A group holding a third of all rows is
-spread over all partitions like any other.
+Drawing rows with replacement needs the whole group in one place, so each row
+gets an independent Poisson(1) weight per replicate instead, and replicate sums
+add up across tasks. Rows of equal value need one draw: their weights sum to a
+Poisson variable whose mean is their number. So rows are first counted per
+group and value, and a group holding a third of all rows costs its distinct
+values only, spread over ``BLOCKS`` tasks.
+
+The spread of a group's replicate totals is its standard error; the interval
+is the total plus and minus the normal quantile of it.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import exact_sum
+from orderlens.functions.money import exact_sum, money
 
-# Rows handled at once per group inside a task: bounds the weight matrix to
-# draws x ROW_BLOCK integers.
-ROW_BLOCK = 4096
-# Groups whose partial sums a task holds before handing them to Spark; the
-# partial sums are added up later, so flushing early changes nothing.
-MAX_OPEN_GROUPS = 256
+# Values drawn at once inside a task: bounds the weight matrix to draws x VALUE_BLOCK.
+VALUE_BLOCK = 4096
+# Parts that the distinct values of a group are dealt to.
+BLOCKS = 16
 
 
 def _replicate_sums(draws: int, seed: int):
-    def flush(acc):
-        for key, (swx, sw) in acc.items():
-            yield pd.DataFrame(
-                {
-                    "group_key": key,
-                    "replicate": np.arange(draws, dtype="int32"),
-                    "sum_wx": swx,
-                    "sum_w": sw,
-                }
-            )
-        acc.clear()
+    """Sums of weighted deviations from the group's mean, per replicate, for one
+    block of a group's values. The draws follow from the values alone, so they
+    are the same on any partitioning and in a repeated task."""
 
-    def run(batches):
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        rng = np.random.default_rng([seed, part])
-        acc: dict[str, list[np.ndarray]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, sub in pdf.groupby("group_key", sort=False):
-                x = sub["value"].to_numpy(dtype="float64")
-                swx, sw = acc.setdefault(key, [np.zeros(draws), np.zeros(draws)])
-                for start in range(0, len(x), ROW_BLOCK):
-                    block = x[start : start + ROW_BLOCK]
-                    w = rng.poisson(1.0, size=(draws, len(block))).astype("float64")
-                    swx += w @ block
-                    sw += w.sum(axis=1)
-                if len(acc) >= MAX_OPEN_GROUPS:
-                    yield from flush(acc)
-        yield from flush(acc)
+    def run(key: tuple, values: pd.DataFrame) -> pd.DataFrame:
+        group, block = key
+        values = values.sort_values("value")
+        gaps = (values["value"] - values["mean"]).to_numpy()
+        counts = values["n"].to_numpy(dtype="float64")
+        random = np.random.default_rng([seed, block, *group.encode()])
+        sums = np.zeros(draws)
+        for at in range(0, len(gaps), VALUE_BLOCK):
+            part = slice(at, at + VALUE_BLOCK)
+            sums += (random.poisson(counts[part], (draws, len(gaps[part]))) - counts[part]) @ gaps[part]
+        return pd.DataFrame({"group_key": group, "replicate": np.arange(draws, dtype="int32"), "gap": sums})
 
     return run
 
@@ -77,40 +59,28 @@ def bootstrap_group_totals(
     """Total of ``measure`` per non-null ``key`` with a bootstrap interval.
 
     Returns (group_key, total, low, high); low <= total <= high, and a group
-    of one row has low = high = total.
+    of one row has low = high = total. Bounds are rounded to cents.
     """
     rows = clean.filter(F.col(key).isNotNull()).select(
         F.col(key).cast("string").alias("group_key"), F.col(measure).cast("double").alias("value")
     )
-    # Sorting within each partition makes the draws depend on the partition's
-    # rows only, not on the order they arrive in, so a retried task or a rerun
-    # on the same partitioning draws the same weights.
-    partial = rows.sortWithinPartitions("group_key", "value").mapInPandas(
-        _replicate_sums(draws, seed),
-        "group_key string, replicate int, sum_wx double, sum_w double",
-    )
-    replicates = partial.groupBy("group_key", "replicate").agg(
-        F.sum("sum_wx").alias("sum_wx"), F.sum("sum_w").alias("sum_w")
-    )
-    totals = rows.groupBy("group_key").agg(
-        exact_sum("value").cast("double").alias("total"), F.count(F.lit(1)).alias("n")
-    )
-    alpha = (1.0 - level) / 2.0
-    scaled = (
-        replicates.join(totals, "group_key")
-        .filter(F.col("sum_w") > 0)
-        .withColumn("replicate_total", F.col("n") * F.col("sum_wx") / F.col("sum_w"))
-    )
-    bounds = scaled.groupBy("group_key").agg(
-        F.percentile("replicate_total", F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("q")
+    totals = rows.groupBy("group_key").agg(exact_sum("value").alias("total"), F.count("value").alias("rows"))
+    means = totals.select("group_key", F.try_divide("total", "rows").alias("mean"))
+    values = rows.filter(F.col("value").isNotNull()).groupBy("group_key", "value").agg(F.count(F.lit(1)).alias("n"))
+    sums = (
+        values.join(means, "group_key")
+        .groupBy("group_key", F.pmod(F.xxhash64("value"), F.lit(BLOCKS)).alias("block"))
+        .applyInPandas(_replicate_sums(draws, seed), "group_key string, replicate int, gap double")
     )
-    return totals.join(bounds, "group_key", "left").select(
+    replicates = sums.groupBy("group_key", "replicate").agg(F.sum("gap").alias("gap"))
+    spread = replicates.groupBy("group_key").agg(F.stddev_samp("gap").alias("error"))
+    # Deviations from a sample's own mean are too small by this factor.
+    unbiased = F.sqrt(F.try_divide(F.col("rows"), F.col("rows") - 1))
+    reach = F.coalesce(NormalDist().inv_cdf((1 + level) / 2) * F.col("error") * unbiased, F.lit(0.0))
+    low, high = money(F.col("total") - reach), money(F.col("total") + reach)
+    return totals.join(spread, "group_key", "left").select(
         "group_key",
         "total",
-        F.when(F.col("n") == 1, F.col("total"))
-        .otherwise(F.least(F.col("total"), F.coalesce(F.col("q")[0], F.col("total"))))
-        .alias("low"),
-        F.when(F.col("n") == 1, F.col("total"))
-        .otherwise(F.greatest(F.col("total"), F.coalesce(F.col("q")[1], F.col("total"))))
-        .alias("high"),
+        F.when(reach > 0, F.least("total", low)).otherwise(F.col("total")).alias("low"),
+        F.when(reach > 0, F.greatest("total", high)).otherwise(F.col("total")).alias("high"),
     )

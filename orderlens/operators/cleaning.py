@@ -12,7 +12,7 @@ changes what the next one sees:
 4. only orders with positive sales and quantity are kept;
 5. order year and month are added.
 
-Statistics are one-row aggregates: they are computed once, brought to the
+Statistics are small results: they are computed once, brought to the
 driver as a handful of scalars and applied as literals, so the row-level work
 is a narrow map after the de-duplication shuffle.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import is_missing, null_if_missing, parse_date, parse_number
+from orderlens.operators.quantiles import exact_quantiles, in_value_order
 from orderlens.schema import NUMBER_FIELDS, ORDER_FIELDS, TEXT_FIELDS
 
 
@@ -122,21 +123,9 @@ def _most_frequent(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def _medians(rows: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, median) for each column: the exact median of its non-null
-    values, the mean of the two middle values for an even count.
-
-    Values are first counted per (column, value) across the cluster, so the
-    final per-column step receives each distinct value once with its count,
-    not one value map per input partition.
-    """
-    long = rows.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
-        ).alias("p")
-    ).select("p.*").filter(F.col("v").isNotNull())
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    medians = counts.groupBy("column_name").agg(F.percentile("v", F.lit(0.5), F.col("n")).alias("median"))
-    names = rows.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(medians, "column_name", "left").select("column_name", F.col("median").cast("double"))
+    values, the mean of the two middle values for an even count."""
+    found = learn_fill_values(rows, [], columns).numbers
+    return rows.sparkSession.createDataFrame([(c, found[c]) for c in columns], "column_name string, median double")
 
 
 def fill_text_modes(rows: DataFrame) -> DataFrame:
@@ -168,13 +157,12 @@ class FillValues:
 def learn_fill_values(
     rows: DataFrame, text_columns: list[str], number_columns: list[str]
 ) -> FillValues:
-    """Modes of the text columns and medians of the number columns, in one job.
+    """Modes of the text columns and medians of the number columns.
 
     Every row is expanded into (column, value) pairs and counted per distinct
-    pair (combined map-side, so hot values cost one row per partition); a
-    second aggregate over those counts picks each text column's most frequent
-    value (ties to the smallest) and each number column's exact median, with
-    the counts as frequencies. The result is a few scalars.
+    pair (combined map-side, so hot values cost one row per partition). Over
+    those counts one aggregate picks each text column's most frequent value
+    (ties to the smallest), and the medians are looked up by rank.
     """
     pairs = [
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
@@ -189,14 +177,17 @@ def learn_fill_values(
         F.col("text").isNotNull() | F.col("number").isNotNull()
     )
     counts = long.groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
-    picked = counts.groupBy("column_name").agg(
-        F.min_by("text", F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("mode"),
-        F.percentile("number", F.lit(0.5), F.col("n")).alias("median"),
-    ).collect()
-    found = {r["column_name"]: r for r in picked}
-    text = {c: (found[c]["mode"] if c in found else None) for c in text_columns}
-    numbers = {c: (found[c]["median"] if c in found else None) for c in number_columns}
-    return FillValues(text=text, numbers=numbers)
+    ordered = in_value_order(counts).persist(StorageLevel.DISK_ONLY)
+    try:
+        text: dict[str, str | None] = dict.fromkeys(text_columns)
+        if text_columns:
+            most_frequent = F.min_by("text", F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("mode")
+            modes = ordered.filter(F.col("text").isNotNull()).groupBy("column_name").agg(most_frequent)
+            text |= {r["column_name"]: r["mode"] for r in modes.collect()}
+        medians = exact_quantiles(ordered, [0.5]) if number_columns else {}
+    finally:
+        ordered.unpersist()
+    return FillValues(text=text, numbers={c: medians.get(c, [None])[0] for c in number_columns})
 
 
 # ---------------------------------------------------------------------------

@@ -46,6 +46,18 @@ def holdout_split(clean: DataFrame, seed: int = 42, test_percent: int = 20) -> D
 # ---------------------------------------------------------------------------
 
 
+def _indicators(value: Column, slots: list[str]) -> Column:
+    """Zeros with a one at the slot of ``value``; all zeros for any other value.
+    One map lookup, however many slots there are."""
+    zeros = F.array_repeat(F.lit(0.0), len(slots))
+    if not slots:
+        return zeros
+    slot = F.try_element_at(F.create_map(*[F.lit(x) for pair in zip(slots, range(len(slots))) for x in pair]), value)
+    after = F.lit(len(slots) - 1) - slot
+    one = F.concat(F.array_repeat(F.lit(0.0), slot), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), after))
+    return F.coalesce(one, zeros)
+
+
 @dataclass
 class FeatureEncoder:
     """Fill values and indicator slots learned from training rows.
@@ -73,12 +85,12 @@ class FeatureEncoder:
         ``drop_first`` the first slot of each group is left out, which gives
         a full-rank design next to an intercept.
         """
-        region, category = self.filled("region"), self.filled("category")
         start = 1 if drop_first else 0
-        parts = [F.when(region == F.lit(v), 1.0).otherwise(0.0) for v in self.regions[start:]]
-        parts += [F.when(category == F.lit(v), 1.0).otherwise(0.0) for v in self.categories[start:]]
-        parts += [self.filled(c) for c in self.NUMERIC]
-        return F.array(*parts)
+        return F.concat(
+            _indicators(self.filled("region"), self.regions[start:]),
+            _indicators(self.filled("category"), self.categories[start:]),
+            F.array(*[self.filled(c) for c in self.NUMERIC]),
+        )
 
     def feature_names(self) -> list[str]:
         return (

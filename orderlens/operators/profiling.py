@@ -8,12 +8,14 @@ are built as one wide row and turned into one row per column with
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_sum
 from orderlens.functions.parsing import is_missing, parse_number
 from orderlens.operators.cleaning import order_fields_as_text
+from orderlens.operators.quantiles import exact_quantiles, in_value_order
 from orderlens.schema import NUMBER_FIELDS, ORDER_FIELDS
 
 
@@ -75,10 +77,8 @@ def describe_numeric_columns(feed: DataFrame) -> DataFrame:
     of parsed sales, profit and quantity over all raw rows.
 
     The mean is the exact decimal sum, as a double, over the count, so it
-    does not depend on how rows are partitioned. Quartiles are exact: values
-    are first counted per (column, value) across the cluster and the
-    quartiles taken over those counts, so the final step per column sees
-    each distinct value once.
+    does not depend on how rows are partitioned. Quartiles are exact: they
+    are looked up by rank in counts per distinct value.
     """
     nums = _numbers(feed)
     long = nums.select(
@@ -91,14 +91,15 @@ def describe_numeric_columns(feed: DataFrame) -> DataFrame:
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    counts = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    quartiles = counts.groupBy("column_name").agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q")
-    )
-    names = feed.sparkSession.createDataFrame([(c,) for c in NUMBER_FIELDS], "column_name string")
+    counts = long.filter(F.col("v").isNotNull()).groupBy("column_name", F.col("v").alias("number")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = in_value_order(counts).persist(StorageLevel.DISK_ONLY)
+    try:
+        found = exact_quantiles(ordered, [0.25, 0.5, 0.75])
+    finally:
+        ordered.unpersist()
+    names = feed.sparkSession.createDataFrame([(c, found.get(c)) for c in NUMBER_FIELDS], "column_name string, q array<double>")
     return (
         names.join(moments, "column_name", "left")
-        .join(quartiles, "column_name", "left")
         .select(
             "column_name",
             F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

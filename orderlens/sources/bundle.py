@@ -1,17 +1,19 @@
 """The saved model bundle: the fitted model, the fitted preprocessing and one
 metadata row, in one folder.
 
-Layout: ``model/`` (MLlib ``PipelineModel``: the fitted encoder stage and
-the regressor), ``encoder/`` (slots and fill values, readable as a table) and
-``metadata/`` (model name, feature names, metrics, known regions and
-categories, training date). Each part is written with overwrite, so saving
-again replaces the whole bundle.
+Every save writes a new version folder: ``model/`` (MLlib ``PipelineModel``:
+the fitted encoder stage and the regressor), ``encoder/`` (slots and fill
+values, readable as a table) and, last, ``metadata/`` (model name, feature
+names, metrics, known regions and categories, training date). The newest
+version with complete metadata is the bundle, so a save that stops halfway
+leaves the earlier bundle in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -40,11 +42,13 @@ class Bundle:
     metadata: DataFrame
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version folder under ``path``."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    done = jvm.org.apache.hadoop.fs.Path(path, "version-*/metadata/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = [status.getPath().getParent().getParent().toString() for status in found or []]
+    return max(versions, default=None)
 
 
 def save_bundle(
@@ -59,9 +63,11 @@ def save_bundle(
     trained_on: dt.date | None = None,
 ) -> DataFrame:
     """Write the bundle and return its metadata row."""
-    trained_on = trained_on or dt.datetime.now(dt.timezone.utc).date()
-    model.write().overwrite().save(os.path.join(path, "model"))
-    encoder.to_table(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "encoder"))
+    now = dt.datetime.now(dt.timezone.utc)
+    trained_on = trained_on or now.date()
+    version = os.path.join(path, f"version-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    model.write().save(os.path.join(version, "model"))
+    encoder.to_table(spark).coalesce(1).write.parquet(os.path.join(version, "encoder"))
     metadata = spark.createDataFrame(
         [
             (
@@ -75,19 +81,20 @@ def save_bundle(
         ],
         METADATA_SCHEMA,
     )
-    metadata.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "metadata"))
-    return spark.read.parquet(os.path.join(path, "metadata"))
+    metadata.coalesce(1).write.parquet(os.path.join(version, "metadata"))
+    return spark.read.parquet(os.path.join(version, "metadata"))
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle | None:
     """The saved bundle, or None when nothing is saved at ``path``."""
-    if not _exists(spark, os.path.join(path, "metadata")):
+    version = _current_version(spark, path)
+    if version is None:
         return None
-    metadata = spark.read.parquet(os.path.join(path, "metadata"))
+    metadata = spark.read.parquet(os.path.join(version, "metadata"))
     model_name = metadata.select("model_name").first()["model_name"]
     if model_name not in (LINEAR, FOREST):
         raise ValueError(f"unknown model in bundle: {model_name!r}")
-    model = PipelineModel.load(os.path.join(path, "model"))
+    model = PipelineModel.load(os.path.join(version, "model"))
     encoder = model.stages[0].encoder()
     return Bundle(model_name=model_name, model=model, encoder=encoder, metadata=metadata)
 

@@ -12,9 +12,12 @@ from pyspark.sql import types as T
 from orderlens.schema import CSV_HEADER, ORDER_FIELDS, STORED_ORDER_SCHEMA
 
 # Options that make a CSV round trip exact: quotes doubled inside quoted
-# fields, spaces around values kept, dates as yyyy-MM-dd.
+# fields, line breaks and spaces kept, dates as yyyy-MM-dd. A file with line
+# breaks in its fields is read by one task, so files are kept small.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
+    "maxRecordsPerFile": "500000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -60,15 +63,19 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     """The nine order fields of an export as text, rows unchanged.
 
-    A CSV export is read with a fixed schema of nine text fields, a Parquet
-    export with the nine fields cast to text. The files tell which it is, since
-    a generated sample is CSV under whatever name the export has.
+    A CSV export's columns are found by their header names, in any order and
+    always as text; a Parquet export's fields are cast to text. The files tell
+    which it is, since a generated sample is CSV under whatever name the export has.
     """
     if not _holds_csv(spark, path):
         df = spark.read.parquet(path)
         return df.select(*[F.col(c).cast("string").alias(c) for c in ORDER_FIELDS])
-    csv = read_csv(spark, path, T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(9)]))
-    return csv.toDF(*ORDER_FIELDS)
+    csv = spark.read.options(**CSV_OPTIONS).csv(path)
+    names = CSV_HEADER.split(",")
+    missing = sorted(set(names) - set(csv.columns))
+    if missing:
+        raise ValueError(f"order export {path} lacks the columns {', '.join(missing)}")
+    return csv.select(*[F.col(f"`{name}`").alias(field) for name, field in zip(names, ORDER_FIELDS, strict=True)])
 
 
 def load_or_generate_orders(
