@@ -2,7 +2,7 @@
 
     python -m orderlens jobs
     python -m orderlens run clean_orders --tables /data/orders --out /data/clean_orders
-    python -m orderlens train --tables /data/orders --out /data/model [--database retail]
+    python -m orderlens train --tables /data/orders --out /data/model [--export /data/orders.csv] [--database retail]
     python -m orderlens score --tables /data/orders --bundle /data/model/bundle --out /data/scores
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it).
@@ -39,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     train = sub.add_parser("train", help="train, compare and save the sales model")
     train.add_argument("--tables", required=True)
     train.add_argument("--out", required=True)
-    train.add_argument("--database")
+    train.add_argument("--export", help="order export to train on, generated when absent (default: the feed of --tables)")
+    train.add_argument("--database", help="catalog database whose order table is replaced")
+    train.add_argument("--jdbc-url", help="external database whose order table is replaced")
     score = sub.add_parser("score", help="score the folder's prediction requests")
     score.add_argument("--tables", required=True)
     score.add_argument("--bundle", required=True)
@@ -58,9 +60,15 @@ def main(argv: list[str] | None = None) -> int:
         registry[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
     elif args.command == "train":
         from orderlens.plans.training import train_sales_model
-        from orderlens.sources.tables import read_order_feed
-
-        result = train_sales_model(read_order_feed(spark, args.tables), args.out, database=args.database)
+        from orderlens.sources.exports import load_or_generate_orders
+        from orderlens.sources.tables import read_order_feed, read_product_catalog, read_region_factors
+
+        if args.export:
+            catalog, factors = read_product_catalog(spark, args.tables), read_region_factors(spark, args.tables)
+            orders = load_or_generate_orders(spark, args.export, catalog, factors)
+        else:
+            orders = read_order_feed(spark, args.tables)
+        result = train_sales_model(orders, args.out, database=args.database, jdbc_url=args.jdbc_url)
         for row in result.metrics.collect():
             print(f"{row['model']}: rmse {row['rmse']}, mae {row['mae']}, r2 {row['r2']}"
                   + (" (selected)" if row["selected"] else ""))

@@ -161,3 +161,17 @@ MODEL_INPUT_TABLE_SQL = f"""
 SELECT region, category, quantity, profit, CAST(order_month AS DOUBLE) AS order_month, sales
 FROM ({CLEAN_ORDERS_SQL})
 """
+
+_CHECKED = _PARSED.replace("FROM order_feed", "FROM checked_feed")
+
+CLEAN_ORDERS_FOR_EDA_SQL = f"""
+WITH parsed AS ({_CHECKED})
+SELECT order_id, order_date,
+       coalesce(region, {_mode('parsed', 'region')}) AS region,
+       coalesce(category, {_mode('parsed', 'category')}) AS category,
+       coalesce(sub_category, {_mode('parsed', 'sub_category')}) AS sub_category,
+       coalesce(product_name, {_mode('parsed', 'product_name')}) AS product_name,
+       sales, coalesce(profit, {_median('parsed', 'profit')}) AS profit, quantity,
+       CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month
+FROM parsed
+"""

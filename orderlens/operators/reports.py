@@ -9,9 +9,10 @@ many rows a group has. Money is summed as exact decimals.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_mean, exact_sum, money
@@ -182,8 +183,6 @@ def distinct_regions_categories(clean: DataFrame) -> DataFrame:
     The ranking window runs over the distinct values only, one partition per
     kind; the list of regions and categories is small by nature.
     """
-    from pyspark.sql import Window
-
     values = (
         clean.select(
             F.explode(
@@ -280,8 +279,6 @@ def top_products_by_region(clean: DataFrame, n: int = 3) -> DataFrame:
     the ranking window only sees one row per pair, never the order rows of a
     hot region. Ties go to the smaller product name; null names rank last.
     """
-    from pyspark.sql import Window
-
     totals = clean.filter(F.col("region").isNotNull()).groupBy("region", "product_name").agg(
         exact_sum("sales").alias("s")
     )
@@ -303,3 +300,55 @@ def best_group(rows: DataFrame, key: str, measure: str = "sales") -> DataFrame:
         F.min_by(key, F.struct((-F.col("total")).alias("k"), F.col(key))).alias(key),
         F.max("total").cast("double").alias("total"),
     )
+
+
+def stored_table_reports(orders: DataFrame) -> DataFrame:
+    """All rows of the five SQL reports on the stored order table, stacked:
+    (report, position, label, category, amount), position from 1 in each
+    report's own order."""
+    none = F.lit(None).cast("string")
+    reports = {
+        "top_categories": (top_categories(orders), "category", none, "total_sales"),
+        "monthly_revenue": (monthly_revenue(orders), "sales_month", none, "monthly_revenue"),
+        "region_sales": (region_sales(orders), "region", none, "total_sales"),
+        "average_profit_by_category": (average_profit_by_category(orders), "category", none, "average_profit"),
+        "top_products": (top_products(orders), "product_name", F.col("category"), "total_sales"),
+    }
+    stacked = [
+        rows.select(F.lit(name).alias("report"), F.col(label).alias("label"), category.alias("category"), F.col(amount).alias("amount"))
+        for name, (rows, label, category, amount) in reports.items()
+    ]
+    # Months stand in calendar order, everything else by amount.
+    by_amount = F.when(F.col("report") != "monthly_revenue", F.col("amount"))
+    order = Window.partitionBy("report").orderBy(by_amount.desc_nulls_last(), F.asc_nulls_first("label"), F.asc_nulls_first("category"))
+    return reduce(DataFrame.unionByName, stacked).select(
+        "report", F.row_number().over(order).alias("position"), "label", "category", "amount"
+    )
+
+
+NO_ORDERS = (0.0, 0.0, 0.0, "N/A", "N/A")
+NO_MODEL = "Model not trained"
+
+
+def home_page_data(feed: DataFrame | None, bundle: DataFrame | None, catalog: DataFrame, factors: DataFrame) -> DataFrame:
+    """One row with all the home page shows: the dashboard figures of ``feed``,
+    and name, metrics, regions and categories of the saved model's metadata.
+
+    Without a feed the figures are 0 and 'N/A'. Without a bundle the choices
+    offered are the regions of ``factors`` and the categories of ``catalog``.
+    """
+    spark = catalog.sparkSession
+    figures = "total_sales double, total_profit double, average_order_value double, best_category string, best_region string"
+    numbers = spark.createDataFrame([NO_ORDERS], figures) if feed is None else sales_dashboard(feed)
+    if bundle is None:
+        regions = factors.agg(F.array_sort(F.collect_set("region"))).first()[0]
+        categories = catalog.agg(F.array_sort(F.collect_set("category"))).first()[0]
+        model = (NO_MODEL, [], regions, categories)
+    else:
+        model = tuple(bundle.select("model_name", "metrics", "regions", "categories").first())
+    figures_row = tuple(numbers.first())
+    return spark.createDataFrame(
+        [figures_row + model],
+        f"{figures}, model_name string, metrics array<struct<model:string,rmse:double,mae:double,r2:double>>, "
+        "regions array<string>, categories array<string>",
+    )

@@ -19,13 +19,22 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning, profiling, reports
 from orderlens.operators.bootstrap import bootstrap_group_totals
 from orderlens.operators import modeling
+from orderlens.operators.forecast import sales_forecast_by_category
+from orderlens.operators.labels import standard_labels, with_standard_labels
 from orderlens.operators.scoring import score_requests, validate_score_requests
+from orderlens.plans.backtest import backtest_sales_models
 from orderlens.plans.training import TrainingRun, train_sales_model
 from orderlens.session import scratch_path
 from orderlens.sources import tables
-from orderlens.sources.bundle import require_bundle
+from orderlens.sources.bundle import load_bundle, require_bundle
 from orderlens.sources.csv_lines import ingest_csv_files
-from orderlens.sources.exports import export_orders_csv, load_or_generate_orders, load_sales_table
+from orderlens.sources.exports import (
+    export_orders_csv,
+    load_or_generate_orders,
+    load_sales_table,
+    path_exists,
+    read_sales_table,
+)
 from orderlens.sources.generator import generate_sample_orders
 
 
@@ -83,8 +92,9 @@ def run_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_clean_orders_for_eda(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fails with ``MalformedDateError`` when the feed holds a malformed date."""
-    return cleaning.clean_orders_for_eda(_feed(spark, tables_dir))
+    """Light cleaning of the checked feed; fails with ``MalformedDateError``
+    when that holds a malformed date."""
+    return cleaning.clean_orders_for_eda(tables.read_checked_feed(spark, tables_dir))
 
 
 def run_model_input_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +118,17 @@ def run_quarantine_rejected_orders(
     return spark.read.parquet(path)
 
 
+def run_standardize_order_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Standard spelling of every region and category; the clean orders in
+    standard spelling are written under ``out_dir``/orders."""
+    clean = _clean(spark, tables_dir)
+    out = _out(spark, out_dir, "standard-labels")
+    standard_labels(clean).write.mode("overwrite").parquet(os.path.join(out, "labels"))
+    labels = spark.read.parquet(os.path.join(out, "labels"))
+    with_standard_labels(clean, labels).write.mode("overwrite").parquet(os.path.join(out, "orders"))
+    return labels
+
+
 def run_eda_notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from orderlens.plans.eda import eda_notebook_report
 
@@ -192,6 +213,21 @@ def run_sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_dashboard(_feed(spark, tables_dir))
 
 
+def run_sales_forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_forecast_by_category(_clean(spark, tables_dir))
+
+
+def run_home_page_data(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Figures of the folder's feed and the saved model, each with defaults when
+    absent. Without a ``bundle_path`` the model is the one trained on the feed."""
+    feed = _feed(spark, tables_dir) if path_exists(spark, tables.table_path(tables_dir, "order_feed")) else None
+    if bundle_path is None and feed is not None:
+        bundle_path = trained_run(spark, tables_dir).bundle_path
+    bundle = load_bundle(spark, bundle_path) if bundle_path else None
+    catalog, factors = tables.read_product_catalog(spark, tables_dir), tables.read_region_factors(spark, tables_dir)
+    return reports.home_page_data(feed, bundle.metadata if bundle else None, catalog, factors)
+
+
 # --- SQL reports on the stored order table -----------------------------------
 
 
@@ -249,6 +285,12 @@ def run_load_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     return load_sales_table(_clean(spark, tables_dir), location=location)
 
 
+def run_report_loaded_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the clean orders into the stored table, then report on that table."""
+    run_load_sales_table(spark, tables_dir, out_dir)
+    return reports.stored_table_reports(read_sales_table(spark))
+
+
 # --- modelling ------------------------------------------------------------------
 
 # Training runs of this process by the feed files they saw, so that jobs which
@@ -305,10 +347,40 @@ def run_train_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trained_run(spark, tables_dir, again=True).metrics
 
 
+def run_train_from_csv_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, forest_params: dict | None = None
+) -> DataFrame:
+    """Train on the folder's raw CSV lines. Without any, train on its CSV export
+    ``order_export.csv``, which is generated first when that is absent too."""
+    out = _out(spark, out_dir, "csv-training")
+    if path_exists(spark, tables.table_path(tables_dir, "feed_lines")):
+        orders = ingest_csv_files(tables.read_feed_lines(spark, tables_dir), os.path.join(out, "quarantine"))
+    else:
+        catalog, factors = tables.read_product_catalog(spark, tables_dir), tables.read_region_factors(spark, tables_dir)
+        orders = load_or_generate_orders(spark, os.path.join(tables_dir, "order_export.csv"), catalog, factors)
+    return train_sales_model(orders, out, forest_params).metrics
+
+
+def run_backtest_sales_models(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, forest_params: dict | None = None
+) -> DataFrame:
+    path = os.path.join(_out(spark, out_dir, "backtest"), "clean_orders")
+    _clean(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return backtest_sales_models(spark.read.parquet(path), forest_params)
+
+
+def _linear_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows with the prediction of the linear model, the only one fitted."""
+    path = scratch_path(spark, "linear-rows")
+    _split(spark, tables_dir).write.parquet(path)
+    split = spark.read.parquet(path)
+    train = split.filter(~F.col("is_test"))
+    model = modeling.fit_model(train, modeling.fit_encoder(train), modeling.LINEAR)
+    return modeling.predict(model, split.filter(F.col("is_test")))
+
+
 def run_fit_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trained_run(spark, tables_dir).test_predictions[modeling.LINEAR].select(
-        "order_id", "sales", "prediction"
-    )
+    return _linear_predictions(spark, tables_dir).select("order_id", "sales", "prediction")
 
 
 def run_fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,8 +390,7 @@ def run_fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    predictions = trained_run(spark, tables_dir).test_predictions[modeling.LINEAR]
-    return modeling.regression_metrics(predictions, modeling.LINEAR)
+    return modeling.regression_metrics(_linear_predictions(spark, tables_dir), modeling.LINEAR)
 
 
 def run_forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def ingest_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = good_file.filter(F.size("fields") == len(ORDER_FIELDS)).select(
         "file_name",
         "line_no",
-        *[null_if_missing(_unquote(F.col("fields")[i])).alias(c) for i, c in enumerate(ORDER_FIELDS)],
+        *[null_if_missing(_unquote(F.get("fields", F.lit(i)))).alias(c) for i, c in enumerate(ORDER_FIELDS)],
     )
     bad_file = split.filter(~F.col("header_ok")).select(
         "file_name", "line_no", "line", F.lit(BAD_HEADER).alias("reason")

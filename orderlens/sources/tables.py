@@ -33,6 +33,11 @@ def read_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_feed", ORDER_FEED_SCHEMA)
 
 
+def read_checked_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order rows of exports whose dates were checked before sending."""
+    return read_table(spark, base_dir, "checked_feed", ORDER_FEED_SCHEMA)
+
+
 def read_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw CSV lines of order files: file name, line number, text, arrival time."""
     return read_table(spark, base_dir, "feed_lines", FEED_LINES_SCHEMA)

@@ -15,6 +15,7 @@ from orderlens.session import build_session
 
 TABLES = [
     "order_feed",
+    "checked_feed",
     "feed_lines",
     "stored_orders",
     "score_requests",
