@@ -47,8 +47,6 @@ def test_bootstrap_interval_within_bound(spark, sf001):
         if n == 1:
             assert r["low"] == r["high"] == r["total"]
             continue
-        if n < 200:
-            continue
         w = 1.96 * s * math.sqrt(n)
         assert abs(r["low"] - (r["total"] - w)) <= 0.25 * w
         assert abs(r["high"] - (r["total"] + w)) <= 0.25 * w
