@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.llm.text_io import lists_of, slices, utf8
-from orderlens.llm.tokens import CACHED_WORDS
+from orderlens.llm.tokens import forget_rare
 
 MARKER = "▁"
 # A character outside the vocabulary scores this much below the rarest piece.
@@ -154,8 +154,7 @@ class PieceEncoder(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+        forget_rare(self)
         marked = (MARKER + word.replace(" ", MARKER)).encode()
         packed = self[word] = np.array(segment(marked, self.vocabulary), "<i4").tobytes()
         return packed

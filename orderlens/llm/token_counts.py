@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.llm.text_io import slices, utf8
-from orderlens.llm.tokens import CACHED_WORDS, load_tokenizer
+from orderlens.llm.tokens import forget_rare, load_tokenizer
 
 # Entries of the broadcast table at most; about 1 MB.
 FREQUENT_WORDS = 40_000
@@ -47,15 +47,12 @@ class _Lengths(dict):
     def __init__(self, tokenizer, frequent: dict[str, int]):
         super().__init__(frequent)
         self.tokenizer = tokenizer
-        self.frequent = frequent
 
     def __missing__(self, word: str) -> int:
         bare = word[1:] if word[:1] == "\n" else word
         if not bare or _is_space(bare[0]) or _is_space(bare[-1]):
             raise IrregularSpacing
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.update(self.frequent)
+        forget_rare(self)
         text = word if word[0] == "\n" else " " + word
         count = self[word] = len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return count

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-# Words a worker remembers (about 200 bytes each) before it starts afresh.
+# Words a worker remembers, at about 200 bytes each.
 CACHED_WORDS = 500_000
+# Western European letters, then punctuation: most words of most texts.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
+def forget_rare(cache: dict) -> None:
+    """Empties a full cache but for its oldest fifth, which holds the frequent words."""
+    if len(cache) >= CACHED_WORDS:
+        kept = dict(islice(cache.items(), CACHED_WORDS // 5))
+        cache.clear()
+        cache.update(kept)
 
 
 def load_tokenizer(path: str):
@@ -20,21 +32,56 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class _PieceIds(dict):
+    """Run of letters or punctuation -> its ids as little-endian unsigned 32-bit bytes."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.model = tokenizer.model
+        self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        forget_rare(self)
+        spelled = piece if piece.isascii() else self.bytes_as_text(piece)[0][0]
+        packed = self[piece] = np.array([token.id for token in self.model.tokenize(spelled)], "<u4").tobytes()
+        return packed
+
+
 class _WordIds(dict):
     """UTF-8 word -> its ids as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.pieces = _PieceIds(tokenizer) if _parts_plain_words(tokenizer) else None
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = self[word] = np.array(ids, dtype="<u4").tobytes()
+        forget_rare(self)
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text) if self.pieces is not None else None
+        if plain:
+            letters, marks = plain.groups()
+            packed = self.pieces[letters.lower()] + (self.pieces[marks] if marks else b"")
+        else:
+            packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = packed
         return packed
 
 
+def _parts_plain_words(tokenizer) -> bool:
+    """Whether a plain word is its letters in lower case and its punctuation,
+    each looked up in the vocabulary by itself and spelled byte by byte."""
+    letters = "".join(c for c in map(chr, range(ord("A"), 0x100)) if c.isalpha() and c not in "ªµº")
+    marks = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum())
+    normal = tokenizer.normalizer.normalize_str(letters + marks) if tokenizer.normalizer else ""
+    if normal != letters.lower() + marks or any(PLAIN_WORD.fullmatch(t.content) for t in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    found = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+    return len(found) == 2 and found[1] == marks and len(found[0]) == len(letters.lower().encode())
+
+
 def _drops_white_space(path: str) -> bool:
     """Whether the file's pre-tokenizer keeps only pieces free of white space,
     so that no token depends on more than one word."""
