@@ -118,30 +118,36 @@ def segment(word: bytes, vocabulary: PieceVocabulary) -> list[int]:
     base, check, value, scores = trie.base, trie.check, trie.value, vocabulary.scores
     best = [-math.inf] * (n + 1)
     best[0] = 0.0
-    came: list[tuple[int, int]] = [(0, -1)] * (n + 1)  # start and key of the last piece
+    # Start and key of the last piece on the best way to each place.
+    from_start, by_key = [0] * (n + 1), [-1] * (n + 1)
     start = 0
     while start < n:
         lead = word[start]
-        width = 1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4
-        state, so_far, single = 0, best[start], False
-        for end in range(start, n):
-            following = base[state] + word[end]
+        after = start + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
+        state, so_far, end, single = 0, best[start], start, False
+        for byte in word[start:] if start else word:
+            following = base[state] + byte
             if check[following] != state:
                 break
-            state = following
+            state, end = following, end + 1
             key = value[state]
             if key >= 0:
-                if so_far + scores[key] > best[end + 1]:
-                    best[end + 1], came[end + 1] = so_far + scores[key], (start, key)
-                single = single or end + 1 == start + width
-        if not single and so_far + vocabulary.unknown_score > best[start + width]:
-            best[start + width], came[start + width] = so_far + vocabulary.unknown_score, (start, -1)
-        start += width
+                score = so_far + scores[key]
+                if score > best[end]:
+                    best[end], from_start[end], by_key[end] = score, start, key
+                if end == after:
+                    single = True
+        if not single and so_far + vocabulary.unknown_score > best[after]:
+            best[after], from_start[after], by_key[after] = so_far + vocabulary.unknown_score, start, -1
+        start = after
     ids: list[int] = []
     end = n
     while end:
-        start, key = came[end]
-        ids += [vocabulary.ids[key]] if key >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start:end])]
+        start, key = from_start[end], by_key[end]
+        if key >= 0:
+            ids.append(vocabulary.ids[key])
+        else:
+            ids += [vocabulary.byte_ids[b] for b in reversed(word[start:end])]
         end = start
     return ids[::-1]
 
