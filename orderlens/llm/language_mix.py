@@ -61,9 +61,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in slices(batches):
+            found: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+                found.setdefault(lang, []).append(trigrams(text.decode()))
+            for lang, slots in found.items():
                 total = totals.setdefault(lang, np.zeros(SLOTS, np.int64))
-                total += np.bincount(trigrams(text.decode()), minlength=SLOTS)
+                total += np.bincount(np.concatenate(slots), minlength=SLOTS)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -86,8 +89,7 @@ def _mixture(likelihood: np.ndarray) -> tuple[np.ndarray, float]:
     """Language shares by expectation maximisation, and their log-likelihood."""
     shares = np.full(likelihood.shape[1], 1 / likelihood.shape[1], np.float32)
     for _ in range(ITERATIONS):
-        weighted = likelihood * shares
-        shares = np.ones(len(weighted), np.float32) / weighted.sum(axis=1) @ weighted / len(weighted)
+        shares = shares * ((1 / (likelihood @ shares)) @ likelihood) / len(likelihood)
     return shares, float(np.log(likelihood @ shares).sum())
 
 
