@@ -25,6 +25,7 @@ from orderlens.llm import (
     quality_ranking,
     token_counts,
     token_files,
+    tokens,
 )
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "st", "l", "m")]
@@ -87,6 +88,23 @@ def test_cached_counts_hold_for_every_kind_of_character():
         assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids), hex(start)
 
 
+def test_cached_words_have_the_ids_of_the_library():
+    path = jobs.tokenizer_file("word_bpe_49k.json")
+    encoder, library = tokens.TextEncoder(path), tokens.load_tokenizer(path)
+    letters = [chr(c) for c in range(0x21, 0x180)]
+    words = [a + b for a in ("", "a", "É", "!", "'") for b in letters] + [a + b for a in letters for b in ("s", "'s", "'", "ß!?", "\u0301")]
+    for word in [*words, "don't", "A<|endoftext|>b", "<|endoftext|>!", "x's's", "ΑΣ", "a\u00a0b", "12ab", "日本語!"]:
+        ids = np.frombuffer(encoder.packed_ids(word.encode()), "<u4").tolist()
+        assert ids == library.encode(word, add_special_tokens=False).ids, word
+
+
+def test_full_caches_keep_the_frequent_words(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
+    cache = dict.fromkeys(range(10))
+    tokens.forget_rare(cache)
+    assert list(cache) == [0, 1]
+
+
 def test_packing_is_gapless_and_keeps_all_tokens(odd, empty):
     path = jobs.tokenizer_file("word_bpe_49k.json")
     rows = packing.pack_documents(odd, path, capacity=64).collect()
