@@ -1,10 +1,13 @@
 """Passages that repeat across documents, exactly or with small edits.
 
-Short runs of words are sampled from every text as seeds. A seed that several
-documents share is matched with its first document only, so a passage found in
-thousands of documents yields one match per document. The matches of a pair of
-documents are chained in reading order, with a cost for gaps, and each chain is
-aligned word by word to measure the passage.
+Short runs of words are sampled from every text as seeds. Where all seeds of a
+stretch stand in other documents too, every run of the shortest passage length
+is hashed as well. A seed or run that several documents share is matched with
+its first document only, so a passage found in thousands of documents yields
+one match per place. Seeds find edited passages; runs find every exact one, also
+where earlier documents hold parts of it. The matches of a pair of documents
+are chained in reading order, with a cost for gaps, and each chain is aligned
+word by word to measure the passage.
 """
 
 from __future__ import annotations
@@ -21,8 +24,11 @@ from orderlens.llm.shingles import window_hashes, word_hashes
 from orderlens.llm.text_io import slices, utf8, written
 
 SEED_WORDS = 8
-# One seed is taken from every run of this many word positions.
-SEED_SPACING = 16
+# One in so many runs of SEED_WORDS words is a seed.
+SEED_SPACING = 4
+# Shared seeds are noted in 2 ** FILTER_BITS bits, whatever the corpus size. A
+# crowded filter lets more runs through to the join; it never hides a shared one.
+FILTER_BITS = 27
 # Words skipped in either text cost this share of a matched word.
 GAP_COST = 0.1
 MAX_GAP = 40
@@ -33,37 +39,81 @@ PASSAGE_SCHEMA = (
 )
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct seed hashes of a text, the word position where each first
-    stands, and whether it recurs.
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seed hashes of a text and the word positions where they stand.
 
-    In every run of ``SEED_SPACING`` positions the smallest hash is taken, so
-    equal passages give equal seeds wherever they stand.
+    The hash alone decides what is a seed, so equal words give equal seeds
+    whatever stands around them.
     """
-    words = word_hashes(text)
     if len(words) < SEED_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes = window_hashes(words, SEED_WORDS)
-    width = min(SEED_SPACING, len(hashes))
-    runs = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    at = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
-    found, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
-    return found, at[first], times > 1
+    at = np.flatnonzero(hashes % np.uint64(SEED_SPACING) == 0)
+    return hashes[at], at
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        ids, hashes, places, recurring = [], [], [], []
+        ids, hashes = [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-            found, at, recurs = seeds(text)
-            ids.append(np.full(len(at), doc_id, np.int64))
+            found = np.unique(seeds(word_hashes(text))[0])
+            ids.append(np.full(len(found), doc_id, np.int64))
             hashes.append(found.view(np.int64))
-            places.append(at.astype(np.int32))
-            recurring.append(recurs)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(x)) for x in (hashes, ids, places, recurring)],
-            names=["seed", "doc_id", "place", "recurs"],
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (hashes, ids)], names=["seed", "doc_id"])
+
+
+def shared_seed_filter(texts: DataFrame) -> np.ndarray:
+    """Bits set for all seeds that at least two documents hold."""
+    shared = texts.mapInArrow(_seed_rows, "seed long, doc_id long").groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    slots = shared.where("a < b").select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot"))
+    filled = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def _noted(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slots = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+
+
+def shared_places(words: np.ndarray, bits: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, place and length of the seeds that other documents may hold, and
+    of every run of ``min_words`` words that has no other seed in it."""
+    hashes, at = seeds(words)
+    shared = _noted(hashes, bits)
+    found, first = np.unique(hashes[shared], return_index=True)
+    places = at[shared][first]
+    if len(words) < min_words:
+        return found, places, np.full(len(found), SEED_WORDS)
+    alone = np.zeros(len(words) + 1, np.int64)
+    alone[at[~shared] + 1] = 1
+    alone = alone.cumsum()
+    start = np.arange(len(words) - min_words + 1)
+    start = start[alone[np.maximum(start + min_words - SEED_WORDS + 1, start)] == alone[start]]
+    runs, first = np.unique(window_hashes(words, min_words)[start], return_index=True)
+    return (
+        np.concatenate([found, runs]),
+        np.concatenate([places, start[first]]),
+        np.repeat([SEED_WORDS, min_words], [len(found), len(runs)]),
+    )
+
+
+def segments(place: np.ndarray, first: np.ndarray, size: np.ndarray) -> list[tuple[int, int, int]]:
+    """Matches (place, place in the first document, words) with those joined
+    that overlap or touch at the same distance."""
+    shift = place - first
+    order = np.lexsort((place, shift))
+    place, shift, end = place[order], shift[order], (place + size)[order]
+    new = np.ones(len(place), bool)
+    new[1:] = shift[1:] != shift[:-1]
+    # Each distance has its own range of numbers, so one running maximum does.
+    offset = new.cumsum() * (int(end.max()) + 1)
+    reach = np.maximum.accumulate(end + offset) - offset
+    new[1:] |= place[1:] > reach[:-1]
+    starts = np.flatnonzero(new)
+    ends = reach[np.append(starts[1:], len(place)) - 1]
+    return sorted(zip(place[starts].tolist(), (place - shift)[starts].tolist(), (ends - place[starts]).tolist(), strict=True))
 
 
 class PrefixMaximum:
@@ -88,32 +138,33 @@ class PrefixMaximum:
         return top
 
 
-def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Collinear chains of (place, place in the first document) matches.
+def chains(matches: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Collinear chains of sorted (place, place in the first document, words)
+    matches.
 
-    A match extends the best chain that ends before it in both texts, unless
+    A match extends the best chain that starts before it in both texts, unless
     the gap costs more than that chain is worth. Chains are cut where a gap
     exceeds ``MAX_GAP`` words.
     """
-    matches = sorted(matches)
-    ranks = {place: k for k, place in enumerate(sorted({b for _, b in matches}))}
+    ranks = {place: k for k, place in enumerate(sorted({b for _, b, _ in matches}))}
     tree = PrefixMaximum(len(ranks))
     worth, before = [], []
-    for k, (a, b) in enumerate(matches):
+    for k, (a, b, n) in enumerate(matches):
         value, previous = tree.below(ranks[b])
         carried = value - GAP_COST * (a + b)
         if previous < 0 or carried <= 0:
             carried, previous = 0.0, -1
-        worth.append(SEED_WORDS + carried)
+        worth.append(n + carried)
         before.append(previous)
-        tree.enter(ranks[b], worth[k] + GAP_COST * (a + b), k)
+        tree.enter(ranks[b], worth[k] + GAP_COST * (a + b + 2 * n), k)
     used = [False] * len(matches)
     found = []
     for k in sorted(range(len(matches)), key=lambda k: -worth[k]):
-        chain: list[tuple[int, int]] = []
+        chain: list[tuple[int, int, int]] = []
         while k >= 0 and not used[k]:
             used[k] = True
-            if chain and max(chain[-1][0] - matches[k][0], chain[-1][1] - matches[k][1]) > MAX_GAP + SEED_WORDS:
+            a, b, n = matches[k]
+            if chain and max(chain[-1][0] - a, chain[-1][1] - b) > MAX_GAP + n:
                 found.append(chain[::-1])
                 chain = []
             chain.append(matches[k])
@@ -133,18 +184,17 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
+def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int, int]]) -> tuple[int, int, int, int, float]:
     """Start and end of the chained passage in both texts, and its similarity:
     words in common against the longer side. Ends grow while words agree."""
-    (a_start, b_start), matched = chain[0], 0
+    (a_start, b_start, _), matched = chain[0], 0
     a_end, b_end = a_start, b_start
-    for x, y in chain:
-        if x >= a_end and y >= b_end:
-            matched += common_words(a[a_end:x], b[b_end:y]) + SEED_WORDS
-            a_end, b_end = x + SEED_WORDS, y + SEED_WORDS
-        elif x - a_end == y - b_end:  # overlaps the match before it
-            matched += x + SEED_WORDS - a_end
-            a_end, b_end = x + SEED_WORDS, y + SEED_WORDS
+    for x, y, n in chain:
+        overlap = max(a_end - x, b_end - y, 0)
+        if overlap < n:
+            x, y, n = x + overlap, y + overlap, n - overlap
+            matched += common_words(a[a_end:x], b[b_end:y]) + n
+            a_end, b_end = x + n, y + n
     while a_start and b_start and a[a_start - 1] == b[b_start - 1]:
         a_start, b_start, matched = a_start - 1, b_start - 1, matched + 1
     while a_end < len(a) and b_end < len(b) and a[a_end] == b[b_end]:
@@ -168,31 +218,58 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     the same doc_id count as one document.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = texts.mapInArrow(_seed_rows, "seed long, doc_id long, place int, recurs boolean")
+    shared = docs.sparkSession.sparkContext.broadcast(shared_seed_filter(texts))
+
+    def place_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            columns = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+                found, at, size = shared_places(word_hashes(text), shared.value, min_words)
+                columns.append((found.view(np.int64), np.full(len(at), doc_id, np.int64), at.astype(np.int32), size.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in zip(*columns, strict=True)], names=["hash", "doc_id", "place", "size"]
+            )
+
+    found = texts.mapInArrow(place_rows, "hash long, doc_id long, place int, size int")
     first = written(
-        found.groupBy("seed")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.min_by("place", "doc_id").alias("first_place"), F.max("doc_id").alias("last"))
-        .where("first_doc_id < last")
-        .drop("last"),
-        "shared-seeds",
+        found.groupBy("hash")
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .select("hash", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place")),
+        "shared-places",
     )
     matches = (
-        found.join(first, "seed")
+        found.join(first, "hash")
         .where("doc_id > first_doc_id")
         .groupBy("doc_id", "first_doc_id")
-        .agg(F.collect_set(F.struct("place", "first_place")).alias("matches"), F.bool_or("recurs").alias("recurs"))
-        # A passage of min_words holds several seeds, unless it repeats itself.
-        .where("size(matches) > 1 or recurs")
+        .agg(F.collect_list(F.struct("place", "first_place", "size")).alias("matches"))
     )
-    pairs = written(matches.drop("recurs"), "seed-matches")
+
+    def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leaves out single seeds: a passage holds several, or a whole run."""
+        for batch in slices(batches):
+            kept, found = [], []
+            for k, matched in enumerate(batch.column(2)):
+                place, first_place, size = (x.to_numpy().astype(np.int64) for x in matched.values.flatten())
+                some = [c for c in chains(segments(place, first_place, size)) if sum(n for *_, n in c) > SEED_WORDS]
+                if some:
+                    kept.append(k)
+                    found.append([[list(match) for match in chain] for chain in some])
+            kept = pa.array(kept, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(kept), batch.column(1).take(kept), pa.array(found, pa.list_(pa.list_(pa.list_(pa.int32()))))],
+                names=["doc_id", "first_doc_id", "chains"],
+            )
+
+    pairs = written(matches.mapInArrow(chained, "doc_id long, first_doc_id long, chains array<array<array<int>>>"), "chained-matches")
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
             rows = []
             ids = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            for (doc_id, other, matched), text, earlier in zip(ids, utf8(batch.column(3)), utf8(batch.column(4)), strict=True):
+            for (doc_id, other, found), text, earlier in zip(ids, utf8(batch.column(3)), utf8(batch.column(4)), strict=True):
                 a, b = word_hashes(text), word_hashes(earlier)
-                for chain in chains([(m["place"], m["first_place"]) for m in matched]):
+                for chain in found:
                     a_start, a_end, b_start, b_end, alike = align(a, b, chain)
                     if a_end - a_start >= min_words and alike >= similarity:
                         span = _char_span(text.decode(), a_start, a_end)
@@ -207,7 +284,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     both = (
         pairs.join(texts, "doc_id")
         .join(texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text")), "first_doc_id")
-        .select("doc_id", "first_doc_id", "matches", "text", "first_text")
+        .select("doc_id", "first_doc_id", "chains", "text", "first_text")
     )
     return both.mapInArrow(passages, PASSAGE_SCHEMA)
 

@@ -246,6 +246,16 @@ def test_shared_passages_are_found_and_cut(spark, odd, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_whole_when_earlier_documents_hold_their_parts(spark):
+    texts = []
+    for k in range(0, 80, 4):
+        left, right = prose(5000 + k, 40), prose(6000 + k, 40)
+        parts = [left, right, f"{left} {right}", f"{left} {right}"]
+        texts += [(100 * n + k, f"{prose(7000 + 10 * k + n, 30)} {part} {prose(8000 + 10 * k + n, 30)}") for n, part in enumerate(parts)]
+    found = {(r.doc_id, r.first_doc_id, r.start_word, r.n_words) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(300 + k, 200 + k, 30, 80) for k in range(0, 80, 4)}
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, odd, empty):
     texts = [(k, prose(k, 200)) for k in range(40)] + [(40, prose(3, 200)), (41, None)]
     rows = {r.doc_id: r for r in fingerprints.fingerprints(frame(spark, texts)).collect()}
