@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from orderlens.llm.shingles import window_hashes, word_hashes
 from orderlens.llm.text_io import slices, utf8, written
 
-SEED_WORDS = 8
+SEED_WORDS = 5
 # One in so many runs of SEED_WORDS words is a seed.
-SEED_SPACING = 4
+SEED_SPACING = 3
 # Shared seeds are noted in 2 ** FILTER_BITS bits, whatever the corpus size. A
 # crowded filter lets more runs through to the join; it never hides a shared one.
 FILTER_BITS = 27
@@ -174,32 +174,89 @@ def chains(matches: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int
     return found
 
 
-def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence of two short runs of words."""
+def common_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places in ``a`` and ``b`` (two rows) of a longest common subsequence,
+    with its words as early as they can stand."""
     if len(a) == len(b) and (a == b).all():
-        return len(a)
-    row = np.zeros(len(b) + 1, np.int32)
-    for word in a:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == word)))
-    return int(row[-1])
-
-
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int, int]]) -> tuple[int, int, int, int, float]:
-    """Start and end of the chained passage in both texts, and its similarity:
-    words in common against the longer side. Ends grow while words agree."""
-    (a_start, b_start, _), matched = chain[0], 0
-    a_end, b_end = a_start, b_start
+        return np.tile(np.arange(len(a)), (2, 1))
+    places: dict[int, int] = {}
+    for k, word in enumerate(b.tolist()):
+        places[word] = places.get(word, 0) | 1 << k
+    # Bit k of a row is clear where b[: k + 1] has one more word in common with
+    # the words of a so far than b[:k] has.
+    row = full = (1 << len(b)) - 1
+    rows = [row]
+    for word in a.tolist():
+        met = row & places.get(word, 0)
+        row = (row + met | row - met) & full
+        rows.append(row)
+    found = []
+    i, j = len(a), len(b)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        elif not rows[i - 1] >> j - 1 & 1:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append((i, j))
+    return np.array(found[::-1], np.int64).reshape(-1, 2).T
+
+
+def align(a: np.ndarray, b: np.ndarray, chain: list[list[int]], reach: int) -> np.ndarray:
+    """Places in both texts (two rows) of the words that agree along a chain,
+    and up to ``reach`` words before and after it."""
+    a_end, b_end = chain[0][:2]
+    before = common_words(a[max(0, a_end - reach) : a_end][::-1], b[max(0, b_end - reach) : b_end][::-1])
+    agreeing = [(np.array([[a_end - 1], [b_end - 1]]) - before)[:, ::-1]]
     for x, y, n in chain:
         overlap = max(a_end - x, b_end - y, 0)
         if overlap < n:
             x, y, n = x + overlap, y + overlap, n - overlap
-            matched += common_words(a[a_end:x], b[b_end:y]) + n
+            agreeing.append(common_words(a[a_end:x], b[b_end:y]) + [[a_end], [b_end]])
+            agreeing.append(np.arange(n) + [[x], [y]])
             a_end, b_end = x + n, y + n
-    while a_start and b_start and a[a_start - 1] == b[b_start - 1]:
-        a_start, b_start, matched = a_start - 1, b_start - 1, matched + 1
-    while a_end < len(a) and b_end < len(b) and a[a_end] == b[b_end]:
-        a_end, b_end, matched = a_end + 1, b_end + 1, matched + 1
-    return a_start, a_end, b_start, b_end, matched / max(a_end - a_start, b_end - b_start)
+    agreeing.append(common_words(a[a_end : a_end + reach], b[b_end : b_end + reach]) + [[a_end], [b_end]])
+    return np.concatenate(agreeing, axis=1)
+
+
+def stretches(agreeing: np.ndarray, min_words: int, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """Start and end in both texts, and similarity, of the passages along an
+    alignment: words in common against the longer side.
+
+    A passage starts and ends with two words that agree, since single ones often
+    do by chance. The stretch that has most
+    agreeing words beyond the demanded share is taken first, then the rest on
+    both sides is searched in the same way.
+    """
+    rest = [agreeing]
+    while rest:
+        places = rest.pop()
+        a, b = places
+        if not len(a) or a[-1] - a[0] + 1 < min_words:
+            continue
+        count = np.arange(len(a))
+        paired = (np.diff(places) == 1).all(axis=0)
+        no_start, no_end = np.append(~paired, True), np.append(True, ~paired)
+        last_start = np.searchsorted(a, a - min_words + 1, side="right") - 1
+        best = None
+        # The longer side is not known before the stretch is: both are tried.
+        for side in (np.append(0, np.diff(places).max(axis=0).cumsum()), a, b):
+            surplus = count - similarity * side
+            opening = np.where(no_start, np.inf, surplus)
+            start = np.maximum.accumulate(np.where(opening == np.minimum.accumulate(opening), count, 0))[last_start]
+            gain = np.where(no_end | (last_start < 0), -np.inf, surplus - opening[start])
+            end = int(gain.argmax())
+            if gain[end] == -np.inf:
+                continue
+            start = int(start[end])
+            n, longer = end - start + 1, int(max(a[end] - a[start], b[end] - b[start])) + 1
+            if n >= similarity * longer - 1e-9 and (best is None or n - similarity * longer > best[0]):
+                best = n - similarity * longer, start, end, n / longer
+        if best:
+            _, start, end, alike = best
+            yield int(a[start]), int(a[end]) + 1, int(b[start]), int(b[end]) + 1, alike
+            rest += [places[:, :start], places[:, end + 1 :]]
 
 
 def _char_span(text: str, start: int, end: int) -> tuple[int, int]:
@@ -211,7 +268,10 @@ def _char_span(text: str, start: int, end: int) -> tuple[int, int]:
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """One row per passage of at least ``min_words`` words that an earlier
     document (by doc_id) also holds, with at least ``similarity`` of its words
-    in order: where it stands in both documents, in words and characters.
+    in order: where it stands in both documents, in words and characters. Exact
+    passages are all found. Edited ones are found by unchanged runs of
+    ``SEED_WORDS`` words that no document before the earlier one holds, so a few
+    with changes close to the limit are missed.
 
     Needs doc_id and text; other columns are ignored. Null texts and ids,
     empty texts and texts below ``min_words`` give no row. Copies of a row with
@@ -270,8 +330,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             for (doc_id, other, found), text, earlier in zip(ids, utf8(batch.column(3)), utf8(batch.column(4)), strict=True):
                 a, b = word_hashes(text), word_hashes(earlier)
                 for chain in found:
-                    a_start, a_end, b_start, b_end, alike = align(a, b, chain)
-                    if a_end - a_start >= min_words and alike >= similarity:
+                    for a_start, a_end, b_start, b_end, alike in stretches(align(a, b, chain, min_words), min_words, similarity):
                         span = _char_span(text.decode(), a_start, a_end)
                         rows.append((doc_id, *span, a_start, a_end - a_start, other, b_start, b_end - b_start, alike))
             names = [field.split()[0] for field in PASSAGE_SCHEMA.split(", ")]

@@ -256,6 +256,34 @@ def test_passages_are_found_whole_when_earlier_documents_hold_their_parts(spark)
     assert found == {(300 + k, 200 + k, 30, 80) for k in range(0, 80, 4)}
 
 
+def test_edited_passages_are_found_at_any_rate_and_place_of_edits(spark):
+    draw = random.Random(9)
+    edits = [[12], [1, 58], [5, 11, 17], [42, 48, 54]] + [draw.sample(range(1, 59), n) for n in (3, 6, 9) for _ in range(20)]
+    texts = []
+    for k, places in enumerate(edits):
+        words = prose(3000 + k, 60).split()
+        copy = [f"edit{k}x{i}" if i in places else word for i, word in enumerate(words)]
+        texts += [(2 * k + n, f"{prose(9000 + 2 * k + n, 50)} {' '.join(part)} {prose(9500 + 2 * k + n, 50)}") for n, part in enumerate((words, copy))]
+    # Every pair shares a passage of at least 85 %, so a full comparison finds all.
+    found = {r.doc_id: r for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert set(found) <= {2 * k + 1 for k in range(len(edits))}
+    assert {1, 3, 5, 7} <= set(found) and len(found) >= 0.95 * len(edits)
+    assert all(r.first_doc_id == r.doc_id - 1 and r.n_words >= 50 and r.similarity >= 0.8 for r in found.values())
+
+
+def test_common_words_are_a_longest_common_subsequence():
+    draw = random.Random(3)
+    for _ in range(200):
+        a, b = (np.array(draw.choices(range(5), k=draw.randrange(12)), np.uint64) for _ in range(2))
+        longest = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1, j + 1] = longest[i, j] + 1 if x == y else max(longest[i, j + 1], longest[i + 1, j])
+        at, first_at = passages.common_words(a, b)
+        assert len(at) == longest[-1, -1] and (a[at] == b[first_at]).all()
+        assert (np.diff(at) > 0).all() and (np.diff(first_at) > 0).all()
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, odd, empty):
     texts = [(k, prose(k, 200)) for k in range(40)] + [(40, prose(3, 200)), (41, None)]
     rows = {r.doc_id: r for r in fingerprints.fingerprints(frame(spark, texts)).collect()}
