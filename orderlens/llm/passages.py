@@ -3,7 +3,7 @@
 Short runs of words are sampled from every text as seeds. Where all seeds of a
 stretch stand in other documents too, every run of the shortest passage length
 is hashed as well. A seed or run that several documents share is matched with
-its first document only, so a passage found in thousands of documents yields
+its first place in its first document only, so a passage found in thousands of documents yields
 one match per place. Seeds find edited passages; runs find every exact one, also
 where earlier documents hold parts of it. The matches of a pair of documents
 are chained in reading order, with a cost for gaps, and each chain is aligned
@@ -82,8 +82,7 @@ def shared_places(words: np.ndarray, bits: np.ndarray, min_words: int) -> tuple[
     of every run of ``min_words`` words that has no other seed in it."""
     hashes, at = seeds(words)
     shared = _noted(hashes, bits)
-    found, first = np.unique(hashes[shared], return_index=True)
-    places = at[shared][first]
+    found, places = hashes[shared], at[shared]
     if len(words) < min_words:
         return found, places, np.full(len(found), SEED_WORDS)
     alone = np.zeros(len(words) + 1, np.int64)
@@ -91,10 +90,10 @@ def shared_places(words: np.ndarray, bits: np.ndarray, min_words: int) -> tuple[
     alone = alone.cumsum()
     start = np.arange(len(words) - min_words + 1)
     start = start[alone[np.maximum(start + min_words - SEED_WORDS + 1, start)] == alone[start]]
-    runs, first = np.unique(window_hashes(words, min_words)[start], return_index=True)
+    runs = window_hashes(words, min_words)[start]
     return (
         np.concatenate([found, runs]),
-        np.concatenate([places, start[first]]),
+        np.concatenate([places, start]),
         np.repeat([SEED_WORDS, min_words], [len(found), len(runs)]),
     )
 
@@ -259,15 +258,14 @@ def stretches(agreeing: np.ndarray, min_words: int, similarity: float) -> Iterat
             rest += [places[:, :start], places[:, end + 1 :]]
 
 
-def _char_span(text: str, start: int, end: int) -> tuple[int, int]:
-    """First character and length of the words from ``start`` to ``end``."""
-    spans = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
-    return spans[start][0], spans[end - 1][1] - spans[start][0]
+def _word_spans(text: str) -> list[tuple[int, int]]:
+    """First character of every word, and the one after its last."""
+    return [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """One row per passage of at least ``min_words`` words that an earlier
-    document (by doc_id) also holds, with at least ``similarity`` of its words
+    document (by doc_id) also holds, each copy by itself, with at least ``similarity`` of its words
     in order: where it stands in both documents, in words and characters. Exact
     passages are all found. Edited ones are found by unchanged runs of
     ``SEED_WORDS`` words that no document before the earlier one holds, so a few
@@ -329,10 +327,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             ids = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
             for (doc_id, other, found), text, earlier in zip(ids, utf8(batch.column(3)), utf8(batch.column(4)), strict=True):
                 a, b = word_hashes(text), word_hashes(earlier)
+                spans, reported = [], np.zeros(len(a), bool)
                 for chain in found:
+                    if all(reported[x : x + n].all() for x, _, n in chain):
+                        continue
                     for a_start, a_end, b_start, b_end, alike in stretches(align(a, b, chain, min_words), min_words, similarity):
-                        span = _char_span(text.decode(), a_start, a_end)
-                        rows.append((doc_id, *span, a_start, a_end - a_start, other, b_start, b_end - b_start, alike))
+                        spans = spans or _word_spans(text.decode())
+                        reported[a_start:a_end] = True
+                        start_char = spans[a_start][0]
+                        rows.append((doc_id, start_char, spans[a_end - 1][1] - start_char, a_start, a_end - a_start, other, b_start, b_end - b_start, alike))
             names = [field.split()[0] for field in PASSAGE_SCHEMA.split(", ")]
             kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
             columns = list(zip(*rows, strict=True)) or [()] * len(names)

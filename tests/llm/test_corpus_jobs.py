@@ -256,6 +256,16 @@ def test_passages_are_found_whole_when_earlier_documents_hold_their_parts(spark)
     assert found == {(300 + k, 200 + k, 30, 80) for k in range(0, 80, 4)}
 
 
+def test_every_copy_of_a_passage_is_found_and_cut(spark):
+    shared = prose(77, 70)
+    rest = [prose(k, 60) for k in range(5)]
+    docs = frame(spark, [(1, f"{rest[0]} {shared} {rest[1]}"), (2, f"{rest[2]} {shared} {rest[3]} {shared} {rest[4]}"), (3, "word " * 5000), (4, "word " * 6000)])
+    found = passages.repeated_passages(docs)
+    assert sorted((r.start_word, r.n_words) for r in found.where("doc_id = 2").collect()) == [(60, 70), (190, 70)]
+    left = {r.doc_id: r.text for r in passages.without_passages(docs, found).collect()}
+    assert left[2].split() == " ".join(rest[2:]).split() and 4 not in left
+
+
 def test_edited_passages_are_found_at_any_rate_and_place_of_edits(spark):
     draw = random.Random(9)
     edits = [[12], [1, 58], [5, 11, 17], [42, 48, 54]] + [draw.sample(range(1, 59), n) for n in (3, 6, 9) for _ in range(20)]
