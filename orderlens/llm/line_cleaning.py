@@ -28,12 +28,13 @@ def _words(text: Column) -> Column:
 
 
 def _failed_rule(line: Column) -> Column:
-    """The first rule a line breaks, or null."""
+    """The first rule a line breaks, or null. Each rule weighs its marks or
+    phrases against the line's words, so one in a long line does no harm."""
     n_words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     return (
         F.when(F.regexp_count(line, F.lit(DECORATION)) * 4 > n_words, F.lit("punctuation"))
         .when(F.regexp_count(line, F.lit(SEPARATORS)) * 5 > n_words, F.lit("navigation"))
-        .when(line.rlike(BOILERPLATE), F.lit("boilerplate"))
+        .when(F.regexp_count(line, F.lit(BOILERPLATE)) * 16 > n_words, F.lit("boilerplate"))
     )
 
 

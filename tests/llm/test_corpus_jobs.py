@@ -170,6 +170,14 @@ def test_line_cleaning_removes_lines_and_then_documents(spark):
     assert not rows[2].kept
 
 
+def test_a_phrase_in_a_long_line_is_no_boilerplate(spark):
+    long = f"{prose(1, 60)} our privacy policy is licensed under {prose(2, 60)}"
+    texts = [(1, long), (2, f"{long}\nSee our privacy policy and terms of use."), (3, f"{prose(3, 40)}\nCopyright Acme Ltd, all rights reserved.")]
+    rows = {r.doc_id: r for r in line_cleaning.clean_lines(frame(spark, texts)).collect()}
+    assert all(r.kept for r in rows.values())
+    assert (rows[1].cleaned_text, rows[2].cleaned_text, rows[3].cleaned_text) == (long, long, prose(3, 40))
+
+
 def test_languages_are_told_apart_and_mixed(spark, odd, empty):
     alphabets = {"aa": "abcdefg", "bb": "mnopqrs", "cc": "uvwxyzt"}
 
