@@ -31,11 +31,18 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose text has no recognisable language."""
+    """Drops documents without letters, and those that every mixture of the
+    labelled languages explains far worse than it explains labelled documents.
+    Without labels to learn from, all documents stay."""
     model = language_mix.fit_languages(docs.where(~jobs.held_out()))
+    if not model.languages:
+        return docs
+    limits = language_mix.lowest_fits(docs.where(jobs.held_out()), model)
     found = language_mix.detect_languages(docs, model)
-    unknown = found.where(F.col("lang_pred") == language_mix.UNDETERMINED)
-    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    unknown = F.col("lang_pred") == language_mix.UNDETERMINED
+    for language, lowest in limits.items():
+        unknown |= (F.col("lang_pred") == language) & (F.col("fit") < lowest)
+    return docs.join(found.where(unknown).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -93,8 +93,9 @@ def _mixture(likelihood: np.ndarray) -> tuple[np.ndarray, float]:
     return shares, float(np.log(likelihood @ shares).sum())
 
 
-def language_shares(slots: np.ndarray, model: LanguageModel, penalty: float) -> np.ndarray:
-    """Share of each language in a text, zero for languages not admitted.
+def language_shares(slots: np.ndarray, model: LanguageModel, penalty: float) -> tuple[np.ndarray, float]:
+    """Share of each language in a text, zero for languages not admitted, and
+    the mean log-likelihood of its trigrams under that mixture.
 
     Languages enter in order of their share in the full mixture; each must
     raise the log-likelihood by more than ``penalty`` per trigram of the text
@@ -115,15 +116,16 @@ def language_shares(slots: np.ndarray, model: LanguageModel, penalty: float) ->
         chosen, best, found = order[:k], fit, trial
     result = np.zeros(len(order))
     result[chosen] = found
-    return result
+    return result, best / len(slots)
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 0.02) -> DataFrame:
-    """doc_id, lang_pred, score (its share of the text) and languages (all
-    admitted languages with their shares) per row.
+    """doc_id, lang_pred, score (its share of the text), languages (all
+    admitted languages with their shares) and fit (how well they explain the
+    text: the mean log-likelihood of its trigrams) per row.
 
     Needs doc_id and text; other columns are ignored. A null text, one without
-    letters, or an empty model gives ``und`` with score 0. Ties go to the
+    letters, or an empty model gives ``und`` with score 0 and no fit. Ties go to the
     language that sorts first; repeated rows get equal answers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -131,11 +133,12 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 0.0
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in slices(batches):
-            names, scores, mixes = [], [], []
+            names, scores, mixes, fits = [], [], [], []
             for text in utf8(batch.column(1)):
                 slots = trigrams(text.decode())
                 if len(slots) and model.languages:
-                    shares = language_shares(slots, model, penalty)
+                    shares, fit = language_shares(slots, model, penalty)
+                    fits.append(fit)
                     top = int(shares.argmax())
                     names.append(model.languages[top])
                     scores.append(min(1.0, float(shares[top])))
@@ -144,16 +147,28 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 0.0
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     mixes.append([])
+                    fits.append(None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(names, pa.string()),
                     pa.array(scores, pa.float64()),
                     pa.array(mixes, pa.map_(pa.string(), pa.float64())),
+                    pa.array(fits, pa.float64()),
                 ],
-                names=["doc_id", "lang_pred", "score", "languages"],
+                names=["doc_id", "lang_pred", "score", "languages", "fit"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        detect, "doc_id long, lang_pred string, score double, languages map<string,double>"
+        detect, "doc_id long, lang_pred string, score double, languages map<string,double>, fit double"
     )
+
+
+def lowest_fits(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """Per language, a fit far below what labelled texts reach that the model
+    has not learned from: as far below their lowest hundredth as that is below
+    their median, and at least 1. Languages without such texts are left out."""
+    found = detect_languages(labelled.where("text is not null and lang is not null"), model).where("fit is not null")
+    low, middle = (F.percentile_approx("fit", F.lit(share), F.lit(1000)) for share in (0.01, 0.5))
+    rows = found.groupBy("lang_pred").agg(low.alias("low"), middle.alias("middle")).collect()
+    return {r.lang_pred: r.low - max(1.0, r.middle - r.low) for r in rows}

@@ -197,6 +197,16 @@ def test_languages_are_told_apart_and_mixed(spark, odd, empty):
     assert {r.lang_pred for r in language_mix.detect_languages(odd, language_mix.fit_languages(empty)).collect()} == {"und"}
 
 
+def test_pipeline_drops_gibberish_and_keeps_unlabelled_corpora(spark):
+    draw = random.Random(6)
+    # Random letters made up for the test, in no language.
+    gibberish = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(80))
+    docs = frame(spark, [(k, prose(k, 150)) for k in range(60)] + [(60, gibberish), (61, "12 !?")])
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") < 50, "xx"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, labelled, "").collect()) == list(range(60))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 62
+
+
 def test_quality_ranks_poor_texts_below_good_ones(spark, odd, empty):
     texts = [(k, prose(k, 80) if k % 4 else "BUY!! NOW!! $$$ " * 20 + prose(k, 5)) for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(100)] + [(150, None)], "doc_id long, quality int")
