@@ -26,8 +26,8 @@ from orderlens.llm.text_io import slices, utf8, written
 SEED_WORDS = 5
 # One in so many runs of SEED_WORDS words is a seed.
 SEED_SPACING = 3
-# Shared seeds are noted in 2 ** FILTER_BITS bits, whatever the corpus size. A
-# crowded filter lets more runs through to the join; it never hides a shared one.
+# Shared seeds, and documents to align, are noted in 2 ** FILTER_BITS bits, whatever the corpus size. A
+# crowded filter lets more rows through to the joins; it never hides a needed one.
 FILTER_BITS = 27
 # Words skipped in either text cost this share of a matched word.
 GAP_COST = 0.1
@@ -65,14 +65,19 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_seed_filter(texts: DataFrame) -> np.ndarray:
     """Bits set for all seeds that at least two documents hold."""
     shared = texts.mapInArrow(_seed_rows, "seed long, doc_id long").groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    slots = shared.where("a < b").select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot"))
+    return noted(shared.where("a < b").select("seed"))
+
+
+def noted(hashes: DataFrame) -> np.ndarray:
+    """Bits set for all values of a column of hashes."""
+    slots = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("slot"))
     filled = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def _noted(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def _is_noted(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     slots = hashes >> np.uint64(64 - FILTER_BITS)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
 
@@ -81,7 +86,7 @@ def shared_places(words: np.ndarray, bits: np.ndarray, min_words: int) -> tuple[
     """Hash, place and length of the seeds that other documents may hold, and
     of every run of ``min_words`` words that has no other seed in it."""
     hashes, at = seeds(words)
-    shared = _noted(hashes, bits)
+    shared = _is_noted(hashes, bits)
     found, places = hashes[shared], at[shared]
     if len(words) < min_words:
         return found, places, np.full(len(found), SEED_WORDS)
@@ -343,6 +348,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 [pa.array(c, kinds[f.split()[1]]) for c, f in zip(columns, PASSAGE_SCHEMA.split(", "), strict=True)], names=names
             )
 
+    # Only documents with matches are sent to the joins.
+    paired = pairs.select(F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id"))
+    needed = docs.sparkSession.sparkContext.broadcast(noted(paired.select(F.xxhash64("doc_id"))))
+
+    def needed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes = batch.column(2).to_numpy().view(np.uint64)
+            yield batch.select([0, 1]).filter(pa.array(_is_noted(hashes, needed.value)))
+
+    texts = texts.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(needed_texts, "doc_id long, text string")
     both = (
         pairs.join(texts, "doc_id")
         .join(texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text")), "first_doc_id")
