@@ -14,20 +14,13 @@ from orderlens.llm import jobs, language_mix, line_cleaning, near_duplicates, pa
 from orderlens.llm.text_io import read_documents, written
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` joined to new texts (doc_id, new_text); n_chars is renewed."""
-    text = F.col("new.new_text")
-    renewed = {"doc_id": F.col("doc_id"), "text": text.alias("text")}
-    if "n_chars" in docs.columns:
-        renewed["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    joined = docs.alias("old").join(texts.alias("new"), "doc_id")
-    return joined.select(*[renewed.get(c, F.col(f"old.`{c}`")) for c in docs.columns])
-
-
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes failing lines, and documents that break the quality rules."""
-    judged = line_cleaning.clean_lines(docs).where("kept")
-    return _with_text(docs, judged.select("doc_id", F.col("cleaned_text").alias("new_text")).dropDuplicates(["doc_id"]))
+    judged = line_cleaning.clean_lines(docs, keep_source=True).where("kept")
+    renewed = {"text": F.col("cleaned_text").alias("text")}
+    if "n_chars" in docs.columns:
+        renewed["n_chars"] = F.char_length("cleaned_text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return judged.select(*[renewed.get(c, F.col(f"source.`{c}`")) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

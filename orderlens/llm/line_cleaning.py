@@ -96,6 +96,7 @@ def clean_lines(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     max_lost_percent: int = 50,
+    keep_source: bool = False,
 ) -> DataFrame:
     """Judges each text line by line and then as a whole.
 
@@ -105,11 +106,14 @@ def clean_lines(
     than ``max_repeat_percent`` of them repeated) and kept (not base_failed,
     and at most ``max_lost_percent`` of the visible characters removed).
 
-    Needs doc_id and text; other columns are ignored. A null or empty text has
+    Needs doc_id and text; other columns are ignored, or with ``keep_source``
+    returned in a struct named source, with doc_id. A null or empty text has
     no words and is not kept. Repeated rows are judged alike.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text")).withColumns(
+    source = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("source")] if keep_source else []
+    carried = ["source"] if keep_source else []
+    docs = docs.select("doc_id", text.alias("text"), *source).withColumns(
         {
             "words": _words(F.col("text")),
             "judged": F.transform(F.split("text", "\n"), lambda l: F.struct(l.alias("line"), _failed_rule(l).alias("rule"))),
@@ -146,7 +150,7 @@ def clean_lines(
     }
     # A generator keeps later filters on these columns above it; pushed below,
     # a filter would repeat all the work on the text once more.
-    docs = docs.select("doc_id", F.inline(F.array(F.struct(*[value.alias(name) for name, value in measured.items()]))))
+    docs = docs.select("doc_id", *carried, F.inline(F.array(F.struct(*[value.alias(name) for name, value in measured.items()]))))
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
@@ -164,4 +168,5 @@ def clean_lines(
         "lost_chars",
         "base_failed",
         kept.alias("kept"),
+        *carried,
     )

@@ -197,6 +197,14 @@ def test_languages_are_told_apart_and_mixed(spark, odd, empty):
     assert {r.lang_pred for r in language_mix.detect_languages(odd, language_mix.fit_languages(empty)).collect()} == {"und"}
 
 
+def test_pipeline_cleaning_keeps_every_row_with_its_own_text(spark):
+    rows = [(None, prose(1, 60)), (5, prose(2, 60)), (5, prose(3, 60))]
+    docs = frame(spark, rows).withColumn("n_chars", F.lit(0))
+    left = corpus_pipeline.clean_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(i, t, None, "x", "y", 1, len(t)) for i, t in rows], key=str)
+
+
 def test_pipeline_drops_gibberish_and_keeps_unlabelled_corpora(spark):
     draw = random.Random(6)
     # Random letters made up for the test, in no language.
