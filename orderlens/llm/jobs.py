@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, language_mix, line_cleaning, near_duplicates, packing, passages, pieces, quality_ranking, token_counts, token_files
+from orderlens.llm import fingerprints, language_mix, line_cleaning, near_duplicates, packing, passages, pieces, quality_ranking, resampling, token_counts, token_files
 from orderlens.llm.text_io import read_documents
 from orderlens.session import scratch_path
 
@@ -86,3 +86,9 @@ def round_trip_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.xxhash64("ids").alias("ids_hash"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn to resemble the benchmark texts."""
+    target = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return resampling.resample(read_documents(spark, tables_dir), target)
