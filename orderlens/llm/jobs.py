@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, language_mix, line_cleaning, near_duplicates, packing, passages, pieces, quality_ranking, resampling, token_counts, token_files
+from orderlens.llm import fingerprints, language_mix, line_cleaning, near_duplicates, packing, passages, pieces, quality_ranking, resampling, token_alignment, token_counts, token_files
 from orderlens.llm.text_io import read_documents
 from orderlens.session import scratch_path
 
@@ -92,3 +92,10 @@ def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tenth of the documents drawn to resemble the benchmark texts."""
     target = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return resampling.resample(read_documents(spark, tables_dir), target)
+
+
+def compare_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    return token_alignment.alignment_profile(
+        read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )

@@ -12,6 +12,7 @@ import numpy as np
 
 # Words a worker remembers, at about 200 bytes each.
 CACHED_WORDS = 500_000
+LONGEST_CACHED = 100
 # Western European letters, then punctuation: most words of most texts.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
@@ -24,6 +25,15 @@ def forget_rare(cache: dict) -> None:
         cache.update(kept)
 
 
+def remember(cache: dict, word, value):
+    """Keeps ``value`` for a word of common length, and returns it. Text without
+    spaces is one long word, which hardly comes twice and would fill the cache."""
+    if len(word) <= LONGEST_CACHED:
+        forget_rare(cache)
+        cache[word] = value
+    return value
+
+
 def load_tokenizer(path: str):
     """The tokenizer in ``path``; Spark gives a task one core, so it uses one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
