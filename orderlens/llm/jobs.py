@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, language_mix, line_cleaning, near_duplicates, packing, passages, pieces, quality_ranking, resampling, token_alignment, token_counts, token_files
+from orderlens.llm import fingerprints, language_mix, line_cleaning, metric_join, near_duplicates, packing, passages, pieces, quality_ranking, resampling, token_alignment, token_counts, token_files
 from orderlens.llm.text_io import read_documents
 from orderlens.session import scratch_path
 
@@ -99,3 +99,8 @@ def compare_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_alignment.alignment_profile(
         read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     )
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of every document among those with shingle sets that are 0.8 alike."""
+    return metric_join.similar_documents(read_documents(spark, tables_dir))

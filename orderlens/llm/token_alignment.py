@@ -74,12 +74,17 @@ class Csr:
 
 @dataclass
 class Alignment:
-    """Token ids of both tokenizers for one text, and the byte each token ends at."""
+    """Token ids of both tokenizers for one text, and the byte each token ends at.
+
+    ``listed`` spells the groups in order, each as the ids of a, a bar and the
+    ids of b; commas part ids and semicolons groups.
+    """
 
     a_ids: np.ndarray
     b_ids: np.ndarray
     a_ends: np.ndarray
     b_ends: np.ndarray
+    listed: bytes = b""
 
     @property
     def n_bytes(self) -> int:
@@ -106,12 +111,13 @@ class Alignment:
 
 class TokenPairs(dict):
     """Stretch of text from one white space to the next -> packed ids of both
-    tokenizers, or None if either does not give the stretch back.
+    tokenizers and the list of its groups, or None if either tokenizer does not
+    give the stretch back.
 
     ``a`` is a byte-level tokenizer file, ``b`` a sentence-piece model that puts
     a space before the text; so ``a`` gets one too. Neither has tokens that
-    begin before a white space and end behind it, so a text has the tokens of
-    its stretches.
+    begin before a white space and end behind it, so a text has the tokens and
+    groups of its stretches.
     """
 
     def __init__(self, a_path: str, b_path: str):
@@ -126,16 +132,25 @@ class TokenPairs(dict):
         if any(re.search(f"[^{MARKER}]{MARKER}", self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())):
             raise ValueError("pieces that span several words are not supported")
 
-    def _encoded(self, text: str) -> tuple[bytes, bytes] | None:
+    def _encoded(self, text: str) -> tuple[bytes, bytes, bytes] | None:
         a = self.a.encode(text, add_special_tokens=False).ids
         # The model's own leading space stands for the first one, or is taken off.
         b = self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:]
         data = text.encode()
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None
-        return np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes()
+        found = self._alignment(np.array(a, "<i4"), np.array(b, "<i4"))
+        a_groups, b_groups, n = found.groups()
+        a_cuts, b_cuts = (np.searchsorted(groups, np.arange(n + 1)).tolist() for groups in (a_groups, b_groups))
+        listed = ";".join(
+            f"{','.join(map(str, a[a_cuts[k] : a_cuts[k + 1]]))}|{','.join(map(str, b[b_cuts[k] : b_cuts[k + 1]]))}" for k in range(n)
+        )
+        return found.a_ids.tobytes(), found.b_ids.tobytes(), listed.encode()
 
-    def __missing__(self, stretch: str) -> tuple[bytes, bytes] | None:
+    def _alignment(self, a: np.ndarray, b: np.ndarray, listed: bytes = b"") -> Alignment:
+        return Alignment(a, b, self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum(), listed)
+
+    def __missing__(self, stretch: str) -> tuple[bytes, bytes, bytes] | None:
         return remember(self, stretch, self._encoded(stretch))
 
     def align(self, text: str) -> Alignment | None:
@@ -146,8 +161,8 @@ class TokenPairs(dict):
         found = [self._encoded(text)] if _RUN_ON.search(text) else list(map(self.__getitem__, _UNIT.findall(text)))
         if None in found:
             return None
-        a, b = (np.frombuffer(b"".join(ids), "<i4") for ids in zip(*found, strict=True))
-        return Alignment(a, b, self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum())
+        a, b, listed = zip(*found, strict=True)
+        return self._alignment(np.frombuffer(b"".join(a), "<i4"), np.frombuffer(b"".join(b), "<i4"), b";".join(listed))
 
 
 def _spelled(tokenizer) -> list[bytes]:
@@ -213,17 +228,6 @@ def token_links(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return _aligned(docs, a_path, b_path, rows, ", ".join(f"{name} long" for name in names))
 
 
-def groups_text(found: Alignment) -> str:
-    """The groups in order: ids of a, a bar, ids of b; semicolons part groups."""
-    a_groups, b_groups, _ = found.groups()
-    side = np.concatenate([2 * a_groups, 2 * b_groups + 1])
-    order = np.argsort(side, kind="stable")
-    side = side[order]
-    marks = np.where(np.diff(side, append=side[-1]) == 0, 0, 1 + side % 2).tolist()
-    ids = np.concatenate([found.a_ids, found.b_ids])[order].tolist()
-    return "".join([f"{i}{',|;'[mark]}" for i, mark in zip(ids, marks, strict=True)])[:-1]
-
-
 _PROFILE = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
@@ -236,8 +240,8 @@ def _profile_rows(ids: pa.Array, alignments: list[Alignment | None], first_row:
             times.append(np.zeros(0, np.int64))
             continue
         links = found.overlaps()
-        counts[:, k] = len(found.a_ids), len(found.b_ids), found.groups()[2], len(links.columns)
-        digests.append(sha256(groups_text(found).encode()).hexdigest())
+        counts[:, k] = len(found.a_ids), len(found.b_ids), found.listed.count(b"|"), len(links.columns)
+        digests.append(sha256(found.listed).hexdigest())
         linked = found.a_ids[links.rows].astype(np.int64) << 32 | found.b_ids[links.columns]
         for column, values in zip((pairs, times), np.unique(linked, return_counts=True), strict=True):
             column.append(values)
