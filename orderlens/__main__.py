@@ -65,7 +65,9 @@ def main(argv: list[str] | None = None) -> int:
 
         if args.export:
             catalog, factors = read_product_catalog(spark, args.tables), read_region_factors(spark, args.tables)
-            orders = load_or_generate_orders(spark, args.export, catalog, factors)
+            orders = load_or_generate_orders(
+                spark, args.export, catalog, factors, quarantine_path=f"{args.out.rstrip('/')}/quarantine"
+            )
         else:
             orders = read_order_feed(spark, args.tables)
         result = train_sales_model(orders, args.out, database=args.database, jdbc_url=args.jdbc_url)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import is_missing, null_if_missing, parse_date, parse_number
 from orderlens.operators.quantiles import exact_quantiles, in_value_order
 from orderlens.schema import NUMBER_FIELDS, ORDER_FIELDS, TEXT_FIELDS
+from orderlens.session import work_table
 
 
 class MalformedDateError(ValueError):
@@ -159,34 +160,29 @@ def learn_fill_values(
 ) -> FillValues:
     """Modes of the text columns and medians of the number columns.
 
-    Every row is expanded into (column, value) pairs and counted per distinct
-    pair (combined map-side, so hot values cost one row per partition). Over
-    those counts one aggregate picks each text column's most frequent value
-    (ties to the smallest), and the medians are looked up by rank.
+    Rows are counted per distinct value of each column (combined map-side, so hot
+    values cost one row per partition). One aggregate over the counts picks each
+    text column's most frequent value (ties to the smallest). Only the counts of
+    numbers are put in value order, in which the medians are looked up by rank.
     """
-    pairs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
-                 F.lit(None).cast("double").alias("number"))
-        for c in text_columns
-    ] + [
-        F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("text"),
-                 F.col(c).cast("double").alias("number"))
-        for c in number_columns
-    ]
-    long = rows.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").filter(
-        F.col("text").isNotNull() | F.col("number").isNotNull()
-    )
-    counts = long.groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
-    ordered = in_value_order(counts).persist(StorageLevel.DISK_ONLY)
-    try:
-        text: dict[str, str | None] = dict.fromkeys(text_columns)
-        if text_columns:
-            most_frequent = F.min_by("text", F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("mode")
-            modes = ordered.filter(F.col("text").isNotNull()).groupBy("column_name").agg(most_frequent)
-            text |= {r["column_name"]: r["mode"] for r in modes.collect()}
-        medians = exact_quantiles(ordered, [0.5]) if number_columns else {}
-    finally:
-        ordered.unpersist()
+
+    def counts(columns: list[str], name: str, kind: str) -> DataFrame:
+        values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast(kind).alias(name)) for c in columns]
+        each = rows.select(F.explode(F.array(*values)).alias("p")).select("p.*").filter(F.col(name).isNotNull())
+        return each.groupBy("column_name", name).agg(F.count(F.lit(1)).alias("n"))
+
+    text: dict[str, str | None] = dict.fromkeys(text_columns)
+    if text_columns:
+        most_frequent = F.min_by("text", F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("mode")
+        modes = counts(text_columns, "text", "string").groupBy("column_name").agg(most_frequent)
+        text |= {r["column_name"]: r["mode"] for r in modes.collect()}
+    medians: dict[str, list[float]] = {}
+    if number_columns:
+        ordered = in_value_order(counts(number_columns, "number", "double")).persist(StorageLevel.DISK_ONLY)
+        try:
+            medians = exact_quantiles(ordered, [0.5])
+        finally:
+            ordered.unpersist()
     return FillValues(text=text, numbers={c: medians.get(c, [None])[0] for c in number_columns})
 
 
@@ -198,10 +194,11 @@ def learn_fill_values(
 def clean_orders(feed: DataFrame) -> DataFrame:
     """Typed, de-duplicated, filled order rows with positive sales and quantity.
 
-    Nothing is cached: Spark would answer later reads of the same folder from
-    the cache even after new files arrived there.
+    The feed is read and de-duplicated once; fill values and result come from a
+    work table of the complete rows. Nothing is cached: Spark would answer later
+    reads of the same folder from the cache even after new files arrived there.
     """
-    complete = drop_incomplete_orders(feed)
+    complete = work_table(drop_incomplete_orders(feed), "complete-orders")
     fills = learn_fill_values(complete, TEXT_FIELDS, ["profit", "quantity"])
     clean = fills.apply(complete).filter((F.col("sales") > 0) & (F.col("quantity") > 0))
     return add_date_parts(clean)
@@ -233,7 +230,7 @@ def clean_orders_for_eda(feed: DataFrame) -> DataFrame:
     quantity are never filled.
     """
     require_valid_order_dates(feed)
-    rows = add_date_parts(parse_orders(drop_duplicate_orders(feed)))
+    rows = work_table(add_date_parts(parse_orders(drop_duplicate_orders(feed))), "distinct-orders")
     fills = learn_fill_values(rows, TEXT_FIELDS, ["profit"])
     return fills.apply(rows)
 
@@ -241,14 +238,15 @@ def clean_orders_for_eda(feed: DataFrame) -> DataFrame:
 def cleaning_audit(feed: DataFrame) -> DataFrame:
     """Rows left after each cleaning stage: raw, distinct, complete, clean.
 
-    One grouped count of the nine fields (cached) gives the raw and distinct
+    One grouped count of the nine fields (a work table) gives the raw and distinct
     counts; the quantity median over the complete rows decides which rows
     survive the positive filter; a single aggregate over the groups then
     counts every stage.
     """
     groups = order_fields_as_text(feed).groupBy(*ORDER_FIELDS).agg(
         F.count(F.lit(1)).alias("copies")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    groups = work_table(groups, "order-groups")
     date, sales = parse_date("order_date"), parse_number("sales")
     complete_flag = date.isNotNull() & sales.isNotNull()
     complete = parse_orders(groups.filter(complete_flag).select(*ORDER_FIELDS))
@@ -261,7 +259,6 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
         F.count_if(complete_flag).cast("bigint").alias("complete"),
         F.count_if(clean_flag).cast("bigint").alias("clean"),
     ).first()
-    groups.unpersist()
     stages = ["raw", "distinct", "complete", "clean"]
     return feed.sparkSession.createDataFrame([(s, counts[s]) for s in stages], "stage string, rows bigint")
 

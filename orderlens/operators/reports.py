@@ -133,48 +133,22 @@ def correlation_matrix(clean: DataFrame, columns: list[str] | None = None) -> Da
     """Pairwise Pearson correlation, one row per ordered pair.
 
     Each pair uses the rows where both values are present; the result is null
-    for fewer than two such rows or a constant column. Every row is expanded
-    into its (pair, x, y) values and one grouped aggregate with a handful of
-    keys computes count, covariance and both deviations per pair (partial
-    aggregation keeps the shuffle at one row per pair per partition). Each
-    unordered pair is computed once and written both ways, so the matrix is
-    exactly symmetric.
+    for fewer than two such rows or a constant column. One aggregate over the
+    rows keeps running means and cross products of all pairs, which merge
+    between tasks, so a task sends a single row. Each unordered pair is computed
+    once and written both ways, so the matrix is exactly symmetric.
     """
     columns = columns or CORRELATION_COLUMNS
-    pairs = list(combinations(columns, 2)) + [(c, c) for c in columns]
-    values = [
-        F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"),
-            F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
-        )
-        for a, b in pairs
-    ]
-    long = (
-        clean.select(F.explode(F.array(*values)).alias("v"))
-        .select("v.*")
-        .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    )
-    stats = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp("x", "y").alias("c"),
-        F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"),
-    )
-    names = clean.sparkSession.createDataFrame(pairs, "a string, b string")
-    full = names.join(stats, ["a", "b"], "left")
-    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    r = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
-        ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("c") / (F.col("sx") * F.col("sy"))))
-    )
-    both_ways = F.when(
-        F.col("a") == F.col("b"), F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("corr")))
-    ).otherwise(
-        F.array(
-            F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("corr")),
-            F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), r.alias("corr")),
-        )
-    )
-    return full.select(F.explode(both_ways).alias("e")).select("e.*")
+    numbers = clean.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    figures = []
+    for a, b in list(combinations(columns, 2)) + [(c, c) for c in columns]:
+        # A column without spread has no correlation, not even with itself.
+        spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
+        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.regr_sxy(a, b) / F.when(spread > 0, spread)))
+        if a == b:
+            r = F.when(r.isNotNull(), 1.0)
+        figures += [F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), r.alias("corr")) for x, y in {(a, b), (b, a)}]
+    return numbers.agg(F.array(*figures).alias("figures")).select(F.explode("figures").alias("e")).select("e.*")
 
 
 def distinct_regions_categories(clean: DataFrame) -> DataFrame:

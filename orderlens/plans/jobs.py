@@ -357,7 +357,7 @@ def run_train_from_csv_export(
         orders = ingest_csv_files(tables.read_feed_lines(spark, tables_dir), os.path.join(out, "quarantine"))
     else:
         catalog, factors = tables.read_product_catalog(spark, tables_dir), tables.read_region_factors(spark, tables_dir)
-        orders = load_or_generate_orders(spark, os.path.join(tables_dir, "order_export.csv"), catalog, factors)
+        orders = load_or_generate_orders(spark, os.path.join(tables_dir, "order_export.csv"), catalog, factors, quarantine_path=os.path.join(out, "quarantine"))
     return train_sales_model(orders, out, forest_params).metrics
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for partition sizing and
 # skewed keys, UTC for all date arithmetic, Arrow for the few pandas steps,
@@ -79,3 +79,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             "spark.checkpoint.dir is not set; set it to a shared folder before running this job"
         )
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, for rows that a job uses several times.
+
+    The files lie under the shared checkpoint folder, so a lost executor never
+    forces earlier steps to run again, and are deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

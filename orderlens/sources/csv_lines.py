@@ -10,11 +10,12 @@ skew splitting when it is not).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import null_if_missing
 from orderlens.schema import CSV_HEADER, ORDER_FIELDS
+from orderlens.session import work_table
 
 # One CSV field of a line that a comma was put in front of: any text up to the
 # next comma outside double quotes. The possessive parts never backtrack, so
@@ -26,6 +27,29 @@ BAD_HEADER = "bad_header"
 FIELD_COUNT = "field_count"
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no and line of the CSV files under ``path``.
+
+    Spark cuts large files into splits that several tasks read. A line's number
+    is its place in its split plus the lines of the splits before it, which are
+    counted first; only one row per split is needed for that.
+    """
+    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(path)
+    lines = work_table(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        ),
+        "csv-lines",
+    )
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    upto = F.expr("sum(n) over (partition by file_name order by split)")
+    splits = splits.select("file_name", "split", (upto - F.col("n") + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file_name", "split"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def _unquote(field):
     """The field without the quotes around its quoted parts; doubled quotes
     become one."""

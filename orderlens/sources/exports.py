@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schema import CSV_HEADER, ORDER_FIELDS, STORED_ORDER_SCHEMA
+from orderlens.session import scratch_path
+from orderlens.sources.csv_lines import ingest_csv_files, read_csv_lines
 
 # Options that make a CSV round trip exact: quotes doubled inside quoted
 # fields, line breaks and spaces kept, dates as yyyy-MM-dd. A file with line
@@ -60,22 +62,20 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return any(status.getPath().getName().endswith(".csv") for status in fs.listStatus(hpath))
 
 
-def read_order_export(spark: SparkSession, path: str) -> DataFrame:
-    """The nine order fields of an export as text, rows unchanged.
+def read_order_export(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """The nine order fields of an export as text.
 
-    A CSV export's columns are found by their header names, in any order and
-    always as text; a Parquet export's fields are cast to text. The files tell
+    Lines of a CSV export are checked as ``ingest_csv_files`` does: those with
+    another number of fields, and all lines of a file with another header, go to
+    ``quarantine_path`` (by default a new folder under the checkpoint folder)
+    with a reason. A Parquet export's fields are cast to text. The files tell
     which it is, since a generated sample is CSV under whatever name the export has.
     """
     if not _holds_csv(spark, path):
         df = spark.read.parquet(path)
         return df.select(*[F.col(c).cast("string").alias(c) for c in ORDER_FIELDS])
-    csv = spark.read.options(**CSV_OPTIONS).csv(path)
-    names = CSV_HEADER.split(",")
-    missing = sorted(set(names) - set(csv.columns))
-    if missing:
-        raise ValueError(f"order export {path} lacks the columns {', '.join(missing)}")
-    return csv.select(*[F.col(f"`{name}`").alias(field) for name, field in zip(names, ORDER_FIELDS, strict=True)])
+    rows = ingest_csv_files(read_csv_lines(spark, path), quarantine_path or scratch_path(spark, "export-quarantine"))
+    return rows.select(*ORDER_FIELDS)
 
 
 def load_or_generate_orders(
@@ -85,9 +85,11 @@ def load_or_generate_orders(
     factors: DataFrame,
     rows: int = 320,
     seed: int = 42,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Read the order export at ``path``; when there is none, first write a
-    generated sample there as a header CSV and read that.
+    generated sample there as a header CSV and read that. Bad lines go to
+    ``quarantine_path``; see ``read_order_export``.
 
     The sample is written to a new staging folder beside ``path`` and renamed
     into place only if ``path`` is still absent, so an existing export is
@@ -107,7 +109,7 @@ def load_or_generate_orders(
             fs.rename(staged, target)
         if fs.exists(staged):
             fs.delete(staged, True)
-    return read_order_export(spark, path)
+    return read_order_export(spark, path, quarantine_path)
 
 
 def _stored_amount(name: str) -> Column:
