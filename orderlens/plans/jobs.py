@@ -22,9 +22,10 @@ from orderlens.operators import modeling
 from orderlens.operators.forecast import sales_forecast_by_category
 from orderlens.operators.labels import standard_labels, with_standard_labels
 from orderlens.operators.scoring import score_requests, validate_score_requests
+from orderlens.operators.prices import price_outliers, sales_change_drivers
 from orderlens.plans.backtest import backtest_sales_models
 from orderlens.plans.training import TrainingRun, train_sales_model
-from orderlens.session import scratch_path
+from orderlens.session import scratch_path, work_table
 from orderlens.sources import tables
 from orderlens.sources.bundle import load_bundle, require_bundle
 from orderlens.sources.csv_lines import ingest_csv_files
@@ -118,6 +119,17 @@ def run_quarantine_rejected_orders(
     return spark.read.parquet(path)
 
 
+def run_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose unit price is far from their product's usual price."""
+    return price_outliers(work_table(cleaning.drop_incomplete_orders(_feed(spark, tables_dir)), "complete-orders"))
+
+
+def run_sales_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, prices and product mix behind each category's change in sales."""
+    clean = _clean(spark, tables_dir)
+    return sales_change_drivers(with_standard_labels(clean, standard_labels(clean)))
+
+
 def run_standardize_order_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standard spelling of every region and category; the clean orders in
     standard spelling are written under ``out_dir``/orders."""

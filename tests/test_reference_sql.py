@@ -9,7 +9,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck
-from orderlens.operators import cleaning_sql, modeling_sql, profiling_sql, reports_sql, scoring_sql
+from orderlens.operators import cleaning_sql, modeling_sql, prices_sql, profiling_sql, reports_sql, scoring_sql
 from orderlens.plans import jobs
 from orderlens.sources import csv_lines_sql, exports_sql
 from orderlens.streaming import jobs as stream_jobs
@@ -42,6 +42,8 @@ CASES = {
     "sales_by_category": (jobs.run_sales_by_category, reports_sql.SALES_BY_CATEGORY_SQL),
     "profit_by_category": (jobs.run_profit_by_category, reports_sql.PROFIT_BY_CATEGORY_SQL),
     "correlation_matrix": (jobs.run_correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL),
+    "price_outliers": (jobs.run_price_outliers, prices_sql.PRICE_OUTLIERS_SQL),
+    "sales_change_drivers": (jobs.run_sales_change_drivers, prices_sql.SALES_CHANGE_DRIVERS_SQL),
     "category_profit_margin": (jobs.run_category_profit_margin, reports_sql.CATEGORY_PROFIT_MARGIN_SQL),
     "top_products_by_region": (jobs.run_top_products_by_region, reports_sql.TOP_PRODUCTS_BY_REGION_SQL),
     "top_categories": (jobs.run_top_categories, reports_sql.TOP_CATEGORIES_SQL),
