@@ -139,13 +139,26 @@ class TokenPairs(dict):
         data = text.encode()
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None
-        found = self._alignment(np.array(a, "<i4"), np.array(b, "<i4"))
-        a_groups, b_groups, n = found.groups()
-        a_cuts, b_cuts = (np.searchsorted(groups, np.arange(n + 1)).tolist() for groups in (a_groups, b_groups))
-        listed = ";".join(
-            f"{','.join(map(str, a[a_cuts[k] : a_cuts[k + 1]]))}|{','.join(map(str, b[b_cuts[k] : b_cuts[k + 1]]))}" for k in range(n)
-        )
-        return found.a_ids.tobytes(), found.b_ids.tobytes(), listed.encode()
+        return np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes(), self._listed(a, b)
+
+    def _listed(self, a: list[int], b: list[int]) -> bytes:
+        """The groups: tokens are taken from the side that lags behind until both end at one byte."""
+        groups: list[str] = []
+        taken: tuple[list[str], list[str]] = ([], [])
+        a_left, b_left, lead = iter(a), iter(b), 0
+        for _ in range(len(a) + len(b)):
+            if lead <= 0:
+                token = next(a_left)
+                lead += len(self.a_bytes[token])
+                taken[0].append(str(token))
+            else:
+                token = next(b_left)
+                lead -= len(self.b_bytes[token])
+                taken[1].append(str(token))
+            if not lead:
+                groups.append("|".join(map(",".join, taken)))
+                taken = ([], [])
+        return ";".join(groups).encode()
 
     def _alignment(self, a: np.ndarray, b: np.ndarray, listed: bytes = b"") -> Alignment:
         return Alignment(a, b, self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum(), listed)
