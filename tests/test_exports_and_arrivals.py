@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,5 +106,5 @@ def test_correlations_with_missing_and_constant_values(spark):
     found = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_matrix(frame, list("abcd")).collect()}
     assert len(found) == 16
     assert found["a", "a"] == found["b", "b"] == 1.0
-    assert found["a", "b"] == found["b", "a"] == pytest.approx(-0.4285714, abs=1e-6)
+    assert found["a", "b"] == found["b", "a"] == pytest.approx(np.corrcoef([1, 2, 4], [2, 4, 1])[0, 1])
     assert all(value is None for pair, value in found.items() if "c" in pair or "d" in pair)
