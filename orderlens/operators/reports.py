@@ -144,9 +144,8 @@ def correlation_matrix(clean: DataFrame, columns: list[str] | None = None) -> Da
     for a, b in list(combinations(columns, 2)) + [(c, c) for c in columns]:
         # A column without spread has no correlation, not even with itself.
         spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.regr_sxy(a, b) / F.when(spread > 0, spread)))
-        if a == b:
-            r = F.when(r.isNotNull(), 1.0)
+        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy(a, b), spread)))
+        r = F.when(spread > 0, F.lit(1.0) if a == b else r)
         figures += [F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), r.alias("corr")) for x, y in {(a, b), (b, a)}]
     return numbers.agg(F.array(*figures).alias("figures")).select(F.explode("figures").alias("e")).select("e.*")
 
