@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.shingles import window_hashes, word_hashes
-from orderlens.llm.text_io import slices, utf8, written
+from orderlens.llm.text_io import brief_shuffles, slices, utf8, written
 
 SEED_WORDS = 5
 # One in so many runs of SEED_WORDS words is a seed.
@@ -71,7 +71,9 @@ def shared_seed_filter(texts: DataFrame) -> np.ndarray:
 def noted(hashes: DataFrame) -> np.ndarray:
     """Bits set for all values of a column of hashes."""
     slots = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("slot"))
-    filled = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits"))
+    with brief_shuffles(hashes.sparkSession):
+        filled = words.toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return bits
