@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.llm.text_io import lists_of, slices, utf8
-from orderlens.llm.tokens import forget_rare
+from orderlens.llm.tokens import remember
 
 MARKER = "▁"
 # A character outside the vocabulary scores this much below the rarest piece.
@@ -81,6 +81,7 @@ class PieceVocabulary:
     byte_ids: list[int]
     decoded: list[bytes]  # by id
     unknown_score: float
+    longest: int  # bytes of the longest piece
 
 
 def load_vocabulary(model_path: str) -> PieceVocabulary:
@@ -107,14 +108,20 @@ def load_vocabulary(model_path: str) -> PieceVocabulary:
     for b, i in enumerate(byte_ids):
         decoded[i] = bytes([b])
     return PieceVocabulary(
-        DoubleArrayTrie.build([p.encode() for p in pieces]), plain, scores, byte_ids, decoded, min(scores) - UNKNOWN_PENALTY
+        DoubleArrayTrie.build([p.encode() for p in pieces]),
+        plain,
+        scores,
+        byte_ids,
+        decoded,
+        min(scores) - UNKNOWN_PENALTY,
+        max(len(p.encode()) for p in pieces),
     )
 
 
 def segment(word: bytes, vocabulary: PieceVocabulary) -> list[int]:
     """Ids of the best segmentation of a marked word. Of equal sums, the one
     whose last piece starts first wins."""
-    trie, n = vocabulary.trie, len(word)
+    trie, n, longest = vocabulary.trie, len(word), vocabulary.longest
     base, check, value, scores = trie.base, trie.check, trie.value, vocabulary.scores
     best = [-math.inf] * (n + 1)
     best[0] = 0.0
@@ -125,7 +132,7 @@ def segment(word: bytes, vocabulary: PieceVocabulary) -> list[int]:
         lead = word[start]
         after = start + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
         state, so_far, end, single = 0, best[start], start, False
-        for byte in word[start:] if start else word:
+        for byte in word[start : start + longest]:
             following = base[state] + byte
             if check[following] != state:
                 break
@@ -160,10 +167,8 @@ class PieceEncoder(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
-        forget_rare(self)
         marked = (MARKER + word.replace(" ", MARKER)).encode()
-        packed = self[word] = np.array(segment(marked, self.vocabulary), "<i4").tobytes()
-        return packed
+        return remember(self, word, np.array(segment(marked, self.vocabulary), "<i4").tobytes())
 
     def encode(self, text: str) -> np.ndarray:
         if not text:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.llm.text_io import slices, utf8
-from orderlens.llm.tokens import forget_rare, load_tokenizer
+from orderlens.llm.tokens import load_tokenizer, remember
 
 # Entries of the broadcast table at most; about 1 MB.
 FREQUENT_WORDS = 40_000
@@ -52,10 +52,8 @@ class _Lengths(dict):
         bare = word[1:] if word[:1] == "\n" else word
         if not bare or _is_space(bare[0]) or _is_space(bare[-1]):
             raise IrregularSpacing
-        forget_rare(self)
         text = word if word[0] == "\n" else " " + word
-        count = self[word] = len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return count
+        return remember(self, word, len(self.tokenizer.encode(text, add_special_tokens=False).ids))
 
 
 def _is_space(char: str) -> bool:

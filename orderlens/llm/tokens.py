@@ -53,10 +53,8 @@ class _PieceIds(dict):
         self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, piece: str) -> bytes:
-        forget_rare(self)
         spelled = piece if piece.isascii() else self.bytes_as_text(piece)[0][0]
-        packed = self[piece] = np.array([token.id for token in self.model.tokenize(spelled)], "<u4").tobytes()
-        return packed
+        return remember(self, piece, np.array([token.id for token in self.model.tokenize(spelled)], "<u4").tobytes())
 
 
 class _WordIds(dict):
@@ -68,7 +66,6 @@ class _WordIds(dict):
         self.pieces = _PieceIds(tokenizer) if _parts_plain_words(tokenizer) else None
 
     def __missing__(self, word: bytes) -> bytes:
-        forget_rare(self)
         text = word.decode()
         plain = PLAIN_WORD.fullmatch(text) if self.pieces is not None else None
         if plain:
@@ -76,8 +73,7 @@ class _WordIds(dict):
             packed = self.pieces[letters.lower()] + (self.pieces[marks] if marks else b"")
         else:
             packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = packed
-        return packed
+        return remember(self, word, packed)
 
 
 def _parts_plain_words(tokenizer) -> bool:
