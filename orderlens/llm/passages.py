@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.shingles import window_hashes, word_hashes
-from orderlens.llm.text_io import brief_shuffles, slices, utf8, written
+from orderlens.llm.text_io import brief_shuffles, slices, utf8, written, written_for_now
 
 SEED_WORDS = 5
 # One in so many runs of SEED_WORDS words is a seed.
@@ -270,6 +270,32 @@ def _word_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
 
 
+def words_around(text: bytes, found: list[list[list[int]]], side: int, reach: int) -> tuple[int, int, bytes]:
+    """The part of a text from ``reach`` words before its first match to as many
+    after the last, and the word and character where it starts. ``side`` is the
+    text's position in the matches."""
+    start = max(0, min(match[side] for chain in found for match in chain) - reach)
+    n = max(match[side] + match[2] for chain in found for match in chain) + reach - start
+    part = text.split(None, start)[start] if start else text
+    skipped = text[: len(text) - len(part)]
+    words = part.split(None, n)
+    if len(words) > n:
+        part = part[: len(part) - len(words[n])]
+    return start, len(skipped.decode()), part
+
+
+def noted_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (doc_id, text) whose id is among ``ids``, and a few others."""
+    needed = texts.sparkSession.sparkContext.broadcast(noted(ids.select(F.xxhash64(ids.columns[0]))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes = batch.column(2).to_numpy().view(np.uint64)
+            yield batch.select([0, 1]).filter(pa.array(_is_noted(hashes, needed.value)))
+
+    return texts.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(keep, "doc_id long, text string")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """One row per passage of at least ``min_words`` words that an earlier
     document (by doc_id) also holds, each copy by itself, with at least ``similarity`` of its words
@@ -295,21 +321,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 [pa.array(np.concatenate(x)) for x in zip(*columns, strict=True)], names=["hash", "doc_id", "place", "size"]
             )
 
-    found = texts.mapInArrow(place_rows, "hash long, doc_id long, place int, size int")
-    first = written(
-        found.groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .select("hash", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place")),
-        "shared-places",
-    )
-    matches = (
-        found.join(first, "hash")
-        .where("doc_id > first_doc_id")
-        .groupBy("doc_id", "first_doc_id")
-        .agg(F.collect_list(F.struct("place", "first_place", "size")).alias("matches"))
-    )
-
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Leaves out single seeds: a passage holds several, or a whole run."""
         for batch in slices(batches):
@@ -326,23 +337,51 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 names=["doc_id", "first_doc_id", "chains"],
             )
 
-    pairs = written(matches.mapInArrow(chained, "doc_id long, first_doc_id long, chains array<array<array<int>>>"), "chained-matches")
+    every_place = texts.mapInArrow(place_rows, "hash long, doc_id long, place int, size int")
+    with written_for_now(every_place, "places") as found:
+        first = (
+            found.groupBy("hash")
+            .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+            .where("first.doc_id < last")
+            .select("hash", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place"))
+        )
+        with written_for_now(first, "first-places") as first:
+            matches = (
+                found.join(first, "hash")
+                .where("doc_id > first_doc_id")
+                .groupBy("doc_id", "first_doc_id")
+                .agg(F.collect_list(F.struct("place", "first_place", "size")).alias("matches"))
+            )
+            pairs = written(matches.mapInArrow(chained, "doc_id long, first_doc_id long, chains array<array<array<int>>>"), "chained-matches")
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leaves of each text what the alignment with its partner can reach."""
+        for batch in slices(batches, 64):
+            parts = [words_around(text, found, 0, min_words) for text, found in zip(utf8(batch.column(3)), batch.column(2).to_pylist(), strict=True)]
+            word, char, part = zip(*parts, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(word, pa.int32()), pa.array(char, pa.int32()), pa.array(part, pa.binary())],
+                names=["doc_id", "first_doc_id", "chains", "from_word", "from_char", "part"],
+            )
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
             rows = []
-            ids = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            for (doc_id, other, found), text, earlier in zip(ids, utf8(batch.column(3)), utf8(batch.column(4)), strict=True):
-                a, b = word_hashes(text), word_hashes(earlier)
+            known = zip(*[batch.column(k).to_pylist() for k in range(6)], utf8(batch.column(6)), strict=True)
+            for doc_id, other, found, from_word, from_char, part, earlier in known:
+                b_from, _, b_part = words_around(earlier, found, 1, min_words)
+                a, b = word_hashes(part), word_hashes(b_part)
                 spans, reported = [], np.zeros(len(a), bool)
                 for chain in found:
+                    chain = [(x - from_word, y - b_from, n) for x, y, n in chain]
                     if all(reported[x : x + n].all() for x, _, n in chain):
                         continue
                     for a_start, a_end, b_start, b_end, alike in stretches(align(a, b, chain, min_words), min_words, similarity):
-                        spans = spans or _word_spans(text.decode())
+                        spans = spans or _word_spans(part.decode())
                         reported[a_start:a_end] = True
-                        start_char = spans[a_start][0]
-                        rows.append((doc_id, start_char, spans[a_end - 1][1] - start_char, a_start, a_end - a_start, other, b_start, b_end - b_start, alike))
+                        start_char, end_char = spans[a_start][0], spans[a_end - 1][1]
+                        place = (from_char + start_char, end_char - start_char, from_word + a_start, a_end - a_start)
+                        rows.append((doc_id, *place, other, b_from + b_start, b_end - b_start, alike))
             names = [field.split()[0] for field in PASSAGE_SCHEMA.split(", ")]
             kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
@@ -350,21 +389,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 [pa.array(c, kinds[f.split()[1]]) for c, f in zip(columns, PASSAGE_SCHEMA.split(", "), strict=True)], names=names
             )
 
-    # Only documents with matches are sent to the joins.
-    paired = pairs.select(F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id"))
-    needed = docs.sparkSession.sparkContext.broadcast(noted(paired.select(F.xxhash64("doc_id"))))
-
-    def needed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes = batch.column(2).to_numpy().view(np.uint64)
-            yield batch.select([0, 1]).filter(pa.array(_is_noted(hashes, needed.value)))
-
-    texts = texts.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(needed_texts, "doc_id long, text string")
-    both = (
-        pairs.join(texts, "doc_id")
-        .join(texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text")), "first_doc_id")
-        .select("doc_id", "first_doc_id", "chains", "text", "first_text")
+    # Each join gets only the texts that it needs, and the second one only parts of the first texts.
+    parts = written(
+        pairs.join(noted_texts(texts, pairs.select("doc_id")), "doc_id")
+        .select("doc_id", "first_doc_id", "chains", "text")
+        .mapInArrow(cut_out, "doc_id long, first_doc_id long, chains array<array<array<int>>>, from_word int, from_char int, part binary"),
+        "matched-parts",
     )
+    earlier = noted_texts(texts, pairs.select("first_doc_id")).toDF("first_doc_id", "first_text")
+    both = parts.join(earlier, "first_doc_id").select(*parts.columns, "first_text")
     return both.mapInArrow(passages, PASSAGE_SCHEMA)
 
 

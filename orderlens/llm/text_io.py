@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.session import scratch_path
+from orderlens.session import scratch_path, work_table
 
 # Rows per emitted Arrow batch, so long texts never pile up in a worker.
 ROWS_PER_BATCH = 512
@@ -49,13 +49,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never forces the earlier steps to run again.
+    executor never forces the earlier steps to run again. The files are deleted
+    when the application ends.
     """
+    with brief_shuffles(df.sparkSession):
+        return work_table(df, name)
+
+
+@contextmanager
+def written_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, for rows that only the steps inside the block read: the
+    files made here are deleted when it ends."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    with brief_shuffles(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        with brief_shuffles(spark):
+            df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def lists_of(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:

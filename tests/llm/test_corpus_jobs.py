@@ -107,10 +107,10 @@ def test_full_caches_keep_the_frequent_words(monkeypatch):
 
 def test_text_without_spaces_stays_out_of_caches():
     text = "空白のない長い文章。" * 2000
-    encoder = tokens.TextEncoder(tokenizer("word_bpe_49k.json"))
-    plain = tokens.load_tokenizer(tokenizer("word_bpe_49k.json"))
+    encoder = tokens.TextEncoder(jobs.tokenizer_file("word_bpe_49k.json"))
+    plain = tokenizer("word_bpe_49k.json")
     assert np.frombuffer(encoder.packed_ids(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
-    by_pieces = pieces.PieceEncoder(pieces.load_vocabulary(tokenizer("piece_bpe_32k.model")))
+    by_pieces = pieces.PieceEncoder(pieces.load_vocabulary(jobs.tokenizer_file("piece_bpe_32k.model")))
     assert by_pieces.decode(by_pieces.encode(text).tolist()) == text
     assert not encoder._words and not by_pieces
 
