@@ -35,7 +35,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_PER_BATCH) -> Ite
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries run inside delete their shuffle files when they end, not when
-    Spark's driver next collects garbage. For results that are needed once."""
+    Spark's driver next collects garbage. For results that are needed once. A
+    frame that is collected must be made inside too."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
