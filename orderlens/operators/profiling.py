@@ -8,6 +8,8 @@ are built as one wide row and turned into one row per column with
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,41 +78,46 @@ def describe_numeric_columns(feed: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles (linear interpolation) and max
     of parsed sales, profit and quantity over all raw rows.
 
-    The mean is the exact decimal sum, as a double, over the count, so it
-    does not depend on how rows are partitioned. Quartiles are exact: they
-    are looked up by rank in counts per distinct value.
+    The feed is read once, to count rows per distinct value; all figures come
+    from those counts. Sums are exact decimals, so the mean does not depend on
+    how rows are partitioned. Quartiles are exact: they are looked up by rank.
     """
     nums = _numbers(feed)
     long = nums.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in NUMBER_FIELDS])).alias("p")
     ).select("p.*")
-    moments = long.groupBy("column_name").agg(
-        F.count("v").cast("bigint").alias("count"),
-        F.try_divide(exact_sum("v").cast("double"), F.count("v")).alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
+    counts = (
+        long.filter(F.col("v").isNotNull())
+        .groupBy("column_name", F.col("v").alias("number"))
+        .agg(F.count(F.lit(1)).alias("n"), exact_sum("v").alias("total"))
     )
-    counts = long.filter(F.col("v").isNotNull()).groupBy("column_name", F.col("v").alias("number")).agg(F.count(F.lit(1)).alias("n"))
     ordered = in_value_order(counts).persist(StorageLevel.DISK_ONLY)
     try:
-        found = exact_quantiles(ordered, [0.25, 0.5, 0.75])
+        quartiles = exact_quantiles(ordered, [0.25, 0.5, 0.75])
+        # One row per column reaches the driver, here and below.
+        sums = ordered.groupBy("column_name").agg(
+            F.sum("n").alias("count"), exact_sum("total").alias("total"), F.min("number").alias("min"), F.max("number").alias("max")
+        )
+        known = {row["column_name"]: row for row in sums.collect()}
+        means = {name: row["total"] / row["count"] for name, row in known.items()}
+        spreads = {}
+        if means:
+            mean = F.create_map(*[F.lit(x) for pair in means.items() for x in pair])[F.col("column_name")]
+            squares = ordered.groupBy("column_name").agg(F.sum(F.col("n") * F.pow(F.col("number") - mean, 2.0)).alias("squares"))
+            spreads = {row["column_name"]: row["squares"] for row in squares.collect()}
     finally:
         ordered.unpersist()
-    names = feed.sparkSession.createDataFrame([(c, found.get(c)) for c in NUMBER_FIELDS], "column_name string, q array<double>")
-    return (
-        names.join(moments, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-            "mean",
-            "std",
-            "min",
-            F.col("q")[0].alias("p25"),
-            F.col("q")[1].alias("p50"),
-            F.col("q")[2].alias("p75"),
-            "max",
-        )
+
+    def described(name: str) -> tuple:
+        if name not in known:
+            return (name, 0, *[None] * 7)
+        count, low, high = (known[name][x] for x in ("count", "min", "max"))
+        deviation = math.sqrt(spreads[name] / (count - 1)) if count > 1 else None
+        return (name, count, means[name], deviation, low, *quartiles[name], high)
+
+    return feed.sparkSession.createDataFrame(
+        [described(c) for c in NUMBER_FIELDS],
+        "column_name string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
     )
 
 

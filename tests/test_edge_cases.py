@@ -55,6 +55,17 @@ def test_duplicate_count(edge_feed):
     assert profiling.duplicate_row_count(edge_feed).first()["duplicate_rows"] == 1
 
 
+def test_numeric_summary_of_few_numbers(spark):
+    fields = ("T-01", "2024-01-05", "East", "Furniture", "Chairs", "Stool")
+    rows = [fields + numbers + ("edge.csv", T0) for numbers in [("4.0", "7", "oops"), ("1.0", "NA", ""), ("4.0", None, "inf")]]
+    feed = spark.createDataFrame(rows, ORDER_FEED_SCHEMA)
+    found = {r["column_name"]: tuple(r)[1:] for r in profiling.describe_numeric_columns(feed).collect()}
+    assert found["sales"] == pytest.approx((3, 3.0, 3**0.5, 1.0, 2.5, 4.0, 4.0, 4.0))
+    assert found["profit"] == (1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0)
+    assert found["quantity"] == (0, *[None] * 7)
+    assert all(r["count"] == 0 for r in profiling.describe_numeric_columns(feed.limit(0)).collect())
+
+
 def test_dashboard(edge_feed):
     row = reports.sales_dashboard(edge_feed).first().asDict()
     assert row == {
