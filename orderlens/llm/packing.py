@@ -14,10 +14,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.llm.text_io import slices, utf8
 from orderlens.llm.tokens import text_encoder
 
+# A task leaves its last sequences part-filled, so it should have far more text than fits in those.
+LEAST_SEQUENCES = 1000
+BYTES_PER_TOKEN = 4
+
 SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
@@ -73,7 +78,8 @@ def pack_documents(
     Each document is its token ids and ``end_id``; only documents longer than
     ``capacity`` are cut. ``docs`` needs doc_id and text; other columns are
     ignored. A null or empty text is its end token alone. Repeated rows are
-    packed as often as they occur.
+    packed as often as they occur. Small partitions are read together, since
+    each task leaves a sequence or so part-filled.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -93,4 +99,6 @@ def pack_documents(
                 names=[field.split()[0] for field in SCHEMA.split(", ")],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(1, size // (LEAST_SEQUENCES * BYTES_PER_TOKEN * capacity))
+    return docs.select("doc_id", "text").coalesce(tasks).mapInArrow(pack, SCHEMA)

@@ -132,6 +132,14 @@ def test_packing_is_gapless_and_keeps_all_tokens(odd, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_many_small_partitions_take_no_more_sequences(spark):
+    """Pieces are counted against the fewest sequences that could hold them."""
+    docs = frame(spark, [(k, prose(k, 40 + 37 * k % 900)) for k in range(300)]).repartition(64)
+    rows = packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json")).collect()
+    fewest = -(-sum(r["length"] for r in rows) // 2048)
+    assert len({r["sequence_id"] for r in rows}) <= fewest + 2
+
+
 def test_best_fit_takes_the_fullest_sequence_and_closes_it_first():
     bins = packing.OpenSequences(10, max_open=2)
     assert [bins.place(n) for n in (6, 7, 3, 4)] == [(0, 0), (1, 0), (1, 7), (0, 6)]
