@@ -136,6 +136,8 @@ class TokenPairs(dict):
         a = self.a.encode(text, add_special_tokens=False).ids
         # The model's own leading space stands for the first one, or is taken off.
         b = self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:]
+        if text == " ":  # the model puts no space before an empty text
+            b = [self.b.piece_to_id(MARKER)]
         data = text.encode()
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None

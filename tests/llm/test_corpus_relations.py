@@ -137,6 +137,15 @@ def test_alignment_has_the_tokens_of_the_libraries():
             assert (found.a_ids.tolist(), found.b_ids.tolist()) == (a, list(b)), repr(text[:40])
 
 
+def test_alignment_keeps_a_last_space():
+    pairs = token_alignment.TokenPairs(*paths())
+    for text in ("word ", "a b ", "line\n ", "é\u200b ", "two  ", " "):
+        found = pairs.align(text)
+        assert found is not None, repr(text)
+        assert found.a_ids.tolist() == pairs.a.encode(" " + text, add_special_tokens=False).ids
+        assert found.b_ids.tolist() == list(pairs.b.encode(text))
+
+
 def test_alignment_profile_equals_counts_over_its_links(docs):
     found = {}
     for limit in (0, 500_000):
