@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text_io import slices, utf8
+from orderlens.llm.text_io import lists_of, slices, utf8, written
+from orderlens.operators.quantiles import exact_quantiles, in_value_order
 
-# Labelled documents that the model is fitted on at most.
-FIT_DOCUMENTS = 20_000
+# Labelled documents that are paired with each other, in one task.
+GROUP_DOCUMENTS = 20_000
 # Each document of the rarer label meets this many of the other.
 PAIRS_PER_DOCUMENT = 20
 THRESHOLD = 0.3
@@ -73,51 +75,94 @@ def with_features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(extract, "key long, features array<double>")
 
 
-def fit_pairs(good: np.ndarray, poor: np.ndarray, ridge: float = 1e-3, steps: int = 30) -> np.ndarray:
-    """Weights of the Bradley-Terry model by Newton's method on the logistic
-    loss of feature differences (preferred minus other)."""
-    width = good.shape[1]
+def gaps(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
+    """Feature differences, preferred minus other, of drawn pairs."""
     if not len(good) or not len(poor):
-        return np.zeros(width)
+        return np.zeros((0, len(FEATURES)))
     draw = np.random.default_rng(0)
     few, many = sorted((good, poor), key=len)
     left = np.repeat(few, PAIRS_PER_DOCUMENT, axis=0)
     right = many[draw.integers(0, len(many), len(left))]
-    gaps = left - right if few is good else right - left
+    return left - right if few is good else right - left
+
+
+def labelled_groups(docs: DataFrame, labels: DataFrame, group_size: int) -> DataFrame:
+    """The features of all labelled documents in random groups of about
+    ``group_size``, each a row of two flat lists: good and poor."""
+    marked = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("long").alias("quality"))
+    n_groups = max(1, -(-marked.count() // group_size))
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(n_groups))
+    texts = docs.select("doc_id", "text").join(marked, "doc_id").select((group * 2 + F.col("quality")).alias("key"), "text")
+
+    def collect_group(table: pa.Table) -> pa.Table:
+        quality = table["key"].to_numpy() % 2
+        rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+        rows, quality = (x[np.lexsort([*rows.T, quality])] for x in (rows, quality))  # whatever order the rows come in
+        return pa.table({name: lists_of([rows[quality == k].ravel()], pa.float64()) for k, name in ((1, "good"), (0, "poor"))})
+
+    grouped = with_features(texts).groupBy(F.expr("key div 2")).applyInArrow(collect_group, "good array<double>, poor array<double>")
+    return written(grouped, "labelled-features")
+
+
+def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield tuple(column[k].values.to_numpy().reshape(-1, len(FEATURES)) for column in batch.columns)
+
+
+def fit_pairs(groups: DataFrame, ridge: float = 1e-3, steps: int = 30) -> np.ndarray:
+    """Weights of the Bradley-Terry model by Newton's method on the logistic loss
+    of pairs within the groups; each step adds up the groups' slopes and curves."""
+    width = len(FEATURES)
     weights = np.zeros(width)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for good, poor in _features_of(batches):
+            gap = gaps(good, poor)
+            lost = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
+            curve = (gap * (lost * (1 - lost))[:, None]).T @ gap
+            packed = np.concatenate([[len(gap)], gap.T @ lost, curve.ravel()])
+            yield pa.RecordBatch.from_arrays([lists_of([packed], pa.float64())], names=["sums"])
+
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
-        slope = gaps.T @ lost / len(gaps) - ridge * weights
-        curve = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / len(gaps) + ridge * np.eye(width)
+        found = [F.sum(F.get("sums", k)) for k in range(1 + width + width * width)]
+        n, *rest = groups.mapInArrow(sums, "sums array<double>").agg(*found).first()
+        if not n:
+            break
+        slope = np.array(rest[:width]) / n - ridge * weights
+        curve = np.array(rest[width:]).reshape(width, width) / n + ridge * np.eye(width)
         step = np.linalg.solve(curve, slope)
-        weights += step
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = FIT_DOCUMENTS) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, group_size: int = GROUP_DOCUMENTS) -> QualityModel:
     """Fit on ``labels`` (doc_id, quality 0 or 1) joined to the texts of ``docs``.
 
-    At most ``max_documents`` labels are used, chosen by a hash of their id;
-    only their features reach Spark's driver. Null labels are skipped, a null text has
-    all features 0. With one label only, every document gets the same score.
+    Every label is used: pairs are drawn within random groups of about
+    ``group_size`` documents, and the cut is the exact quantile of all their
+    scores. Null labels are skipped, a null text has all features 0. With one
+    label only, every document gets the same score.
     """
-    chosen = (
-        labels.where("quality is not null and doc_id is not null")
-        .select("doc_id", F.col("quality").cast("long").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(max_documents)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    table = with_features(texts).toArrow()
-    quality = table["key"].to_numpy()
-    rows = np.array(table["features"].to_pylist(), dtype=float).reshape(-1, len(FEATURES))
-    order = np.lexsort([*rows.T, quality])  # the same fit whatever order the tasks end in
-    quality, rows = quality[order], rows[order]
-    weights = fit_pairs(rows[quality == 1], rows[quality == 0])
-    scores = rows @ weights
-    cut = float(np.quantile(scores, (quality == 0).mean())) if len(rows) else 0.0
+    groups = labelled_groups(docs, labels, group_size)
+    weights = fit_pairs(groups)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for good, poor in _features_of(batches):
+            raw = np.concatenate([good, poor]) @ weights
+            yield pa.RecordBatch.from_arrays([pa.array(raw)], names=["number"])
+
+    n_good, n_poor = groups.agg(*[F.coalesce(F.sum(F.size(k)), F.lit(0)) for k in ("good", "poor")]).first()
+    if not n_good + n_poor:
+        return QualityModel(weights, 0.0)
+    counts = groups.mapInArrow(scores, "number double").groupBy(F.lit("score").alias("column_name"), "number").agg(F.count("*").alias("n"))
+    ordered = in_value_order(counts).persist(StorageLevel.DISK_ONLY)
+    try:
+        cut = exact_quantiles(ordered, [n_poor / (n_good + n_poor)])["score"][0]
+    finally:
+        ordered.unpersist()
     return QualityModel(weights, cut)
 
 

@@ -233,6 +233,17 @@ def test_pipeline_drops_gibberish_and_keeps_unlabelled_corpora(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 62
 
 
+def test_quality_learns_from_every_label(spark):
+    texts = frame(spark, [(k, "plain words in a row. " * (1 + k % 9) if k % 3 else "$$$ ### buy | now! " * (1 + k % 7)) for k in range(300)])
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(300)], "doc_id long, quality int")
+    groups = quality_ranking.labelled_groups(texts, labels, group_size=40)
+    assert groups.count() == 8
+    width = len(quality_ranking.FEATURES)
+    assert tuple(groups.selectExpr("sum(size(good))", "sum(size(poor))").first()) == (200 * width, 100 * width)
+    scored = quality_ranking.score_quality(texts, quality_ranking.fit_quality(texts, labels, group_size=40)).collect()
+    assert all(r.predicted == int(r.doc_id % 3 > 0) for r in scored)
+
+
 def test_quality_ranks_poor_texts_below_good_ones(spark, odd, empty):
     texts = [(k, prose(k, 80) if k % 4 else "BUY!! NOW!! $$$ " * 20 + prose(k, 5)) for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(100)] + [(150, None)], "doc_id long, quality int")
