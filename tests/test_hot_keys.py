@@ -40,3 +40,15 @@ def test_hot_group_of_copies(spark):
     reasons = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
     assert reasons == {"duplicate": 59_999}
     assert cleaning.clean_orders(feed).count() == 30_001
+
+
+def test_shuffle_partitions_follow_the_size_of_the_files(spark, sf001, monkeypatch):
+    from orderlens import session
+    from orderlens.sources.tables import read_order_feed
+
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    feed = read_order_feed(spark, sf001)
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 10_000)
+    with session.partitions_by_size(feed):
+        assert int(spark.conf.get(setting)) > 20
+    assert spark.conf.get(setting, None) is None
