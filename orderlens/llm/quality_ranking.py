@@ -86,13 +86,19 @@ def gaps(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
     return left - right if few is good else right - left
 
 
+def labelled_features(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``marked`` rows with the features of their text in ``docs``. Only these,
+    not the texts, meet the labels, so that little is moved however many labels there are."""
+    return with_features(docs.select("doc_id", "text")).withColumnRenamed("key", "doc_id").join(marked, "doc_id")
+
+
 def labelled_groups(docs: DataFrame, labels: DataFrame, group_size: int) -> DataFrame:
     """The features of all labelled documents in random groups of about
     ``group_size``, each a row of two flat lists: good and poor."""
     marked = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("long").alias("quality"))
     n_groups = max(1, -(-marked.count() // group_size))
     group = F.pmod(F.xxhash64("doc_id"), F.lit(n_groups))
-    texts = docs.select("doc_id", "text").join(marked, "doc_id").select((group * 2 + F.col("quality")).alias("key"), "text")
+    found = labelled_features(docs, marked).select((group * 2 + F.col("quality")).alias("key"), "features")
 
     def collect_group(table: pa.Table) -> pa.Table:
         quality = table["key"].to_numpy() % 2
@@ -100,7 +106,7 @@ def labelled_groups(docs: DataFrame, labels: DataFrame, group_size: int) -> Data
         rows, quality = (x[np.lexsort([*rows.T, quality])] for x in (rows, quality))  # whatever order the rows come in
         return pa.table({name: lists_of([rows[quality == k].ravel()], pa.float64()) for k, name in ((1, "good"), (0, "poor"))})
 
-    grouped = with_features(texts).groupBy(F.expr("key div 2")).applyInArrow(collect_group, "good array<double>, poor array<double>")
+    grouped = found.groupBy(F.expr("key div 2")).applyInArrow(collect_group, "good array<double>, poor array<double>")
     return written(grouped, "labelled-features")
 
 

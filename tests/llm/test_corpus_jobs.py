@@ -244,6 +244,15 @@ def test_quality_learns_from_every_label(spark):
     assert all(r.predicted == int(r.doc_id % 3 > 0) for r in scored)
 
 
+def test_quality_moves_features_not_texts_to_the_labels(spark):
+    texts = frame(spark, enumerate(["some words"] * 3)).select("doc_id", "text")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality long")
+    found = quality_ranking.labelled_features(texts, labels)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")
+    assert [(r.doc_id, r.quality, r.features) for r in found.collect()] == [(1, 1, quality_ranking.features(b"some words"))]
+
+
 def test_quality_ranks_poor_texts_below_good_ones(spark, odd, empty):
     texts = [(k, prose(k, 80) if k % 4 else "BUY!! NOW!! $$$ " * 20 + prose(k, 5)) for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(100)] + [(150, None)], "doc_id long, quality int")
