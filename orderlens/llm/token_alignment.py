@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.text_io import lists_of, slices, utf8, written
-from orderlens.llm.tokens import load_tokenizer, remember
+from orderlens.llm.tokens import LONGEST_CACHED, forget_rare, load_tokenizer, remember
 
 MARKER = "▁"
 # A run of spaces and line breaks, and what follows it up to the next run.
@@ -132,48 +133,67 @@ class TokenPairs(dict):
         if any(re.search(f"[^{MARKER}]{MARKER}", self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())):
             raise ValueError("pieces that span several words are not supported")
 
-    def _encoded(self, text: str) -> tuple[bytes, bytes, bytes] | None:
-        a = self.a.encode(text, add_special_tokens=False).ids
+    def _encoded(self, texts: list[str]) -> list[tuple[bytes, bytes, bytes] | None]:
+        a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # The model's own leading space stands for the first one, or is taken off.
-        b = self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:]
-        if text == " ":  # the model puts no space before an empty text
-            b = [self.b.piece_to_id(MARKER)]
-        data = text.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-            return None
-        return np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes(), self._listed(a, b)
-
-    def _listed(self, a: list[int], b: list[int]) -> bytes:
-        """The groups: tokens are taken from the side that lags behind until both end at one byte."""
-        groups: list[str] = []
-        taken: tuple[list[str], list[str]] = ([], [])
-        a_left, b_left, lead = iter(a), iter(b), 0
-        for _ in range(len(a) + len(b)):
-            if lead <= 0:
-                token = next(a_left)
-                lead += len(self.a_bytes[token])
-                taken[0].append(str(token))
-            else:
-                token = next(b_left)
-                lead -= len(self.b_bytes[token])
-                taken[1].append(str(token))
-            if not lead:
-                groups.append("|".join(map(",".join, taken)))
-                taken = ([], [])
-        return ";".join(groups).encode()
+        b = self.b.encode([text.removeprefix(" ") for text in texts], num_threads=1)
+        given_back = []
+        for k, text in enumerate(texts):
+            if text == " ":  # the model puts no space before an empty text
+                b[k] = [self.b.piece_to_id(MARKER)]
+            elif text[0] != " ":
+                b[k] = b[k][1:]
+            if b"".join(map(self.a_bytes.__getitem__, a[k])) == b"".join(map(self.b_bytes.__getitem__, b[k])) == text.encode():
+                given_back.append(k)
+        found: list[tuple[bytes, bytes, bytes] | None] = [None] * len(texts)
+        if given_back:
+            sides = [[ids[k] for k in given_back] for ids in (a, b)]
+            for k, entry in zip(given_back, zip(*map(_packed, sides), self._listed(*sides), strict=True), strict=True):
+                found[k] = entry
+        return found
+
+    def _listed(self, a: list[list[int]], b: list[list[int]]) -> list[bytes]:
+        """The groups of each text, from the ids of all texts in a row: both sides end a token where a text ends."""
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        both = self._alignment(a_ids, b_ids)
+        a_group, b_group, _ = both.groups()
+        part = np.concatenate([2 * a_group, 2 * b_group + 1])
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        follows = np.where(np.diff(part, append=-1) == 0, ",", np.where(part % 2 == 0, "|", ";"))
+        # The last token of b in a text is the last one of its last group.
+        last = b_group[np.cumsum([len(ids) for ids in b]) - 1]
+        follows[np.searchsorted(part, 2 * last + 1, "right") - 1] = "\n"
+        ids = np.concatenate([a_ids, b_ids])[order].tolist()
+        return "".join([f"{token}{mark}" for token, mark in zip(ids, follows.tolist(), strict=True)]).encode().splitlines()
 
     def _alignment(self, a: np.ndarray, b: np.ndarray, listed: bytes = b"") -> Alignment:
         return Alignment(a, b, self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum(), listed)
 
     def __missing__(self, stretch: str) -> tuple[bytes, bytes, bytes] | None:
-        return remember(self, stretch, self._encoded(stretch))
+        return remember(self, stretch, self._encoded([stretch])[0])
 
     def align(self, text: str) -> Alignment | None:
         """None for an empty text, and one that a tokenizer does not give back."""
-        if not text:
-            return None
-        text = " " + text
-        found = [self._encoded(text)] if _RUN_ON.search(text) else list(map(self.__getitem__, _UNIT.findall(text)))
+        return self.align_all([text])[0]
+
+    def align_all(self, texts: list[str]) -> list[Alignment | None]:
+        """``align`` for every text.
+
+        New stretches of all texts are encoded together, which takes less time
+        than one by one.
+        """
+        parts = [[] if _RUN_ON.search(" " + text) else _UNIT.findall(" " + text) for text in texts]
+        new = [stretch for stretch in set(chain.from_iterable(parts)).difference(self) if len(stretch) <= LONGEST_CACHED]
+        forget_rare(self)
+        if new:
+            self.update(zip(new, self._encoded(new), strict=True))
+        return [
+            self._joined(list(map(self.__getitem__, some)) or self._encoded([" " + text])) if text else None
+            for text, some in zip(texts, parts, strict=True)
+        ]
+
+    def _joined(self, found: list[tuple[bytes, bytes, bytes] | None]) -> Alignment | None:
         if None in found:
             return None
         a, b, listed = zip(*found, strict=True)
@@ -198,6 +218,11 @@ def _piece_bytes(model) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(MARKER, " ").encode() for i, p in enumerate(pieces)]
 
 
+def _packed(texts: list[list[int]]) -> list[bytes]:
+    """The ids of each text as little-endian 32-bit bytes."""
+    return [np.array(ids, "<i4").tobytes() for ids in texts]
+
+
 _aligners: dict[tuple[str, str], TokenPairs] = {}
 
 
@@ -210,7 +235,7 @@ def _aligned(docs: DataFrame, a_path: str, b_path: str, rows: Callable[..., pa.R
         pairs = _aligners[a_path, b_path]
         first_row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, 256):
-            yield rows(batch.column(0), [pairs.align(text.decode()) for text in utf8(batch.column(1))], first_row)
+            yield rows(batch.column(0), pairs.align_all([text.decode() for text in utf8(batch.column(1))]), first_row)
             first_row += batch.num_rows
 
     return docs.select("doc_id", "text").mapInArrow(align, schema)

@@ -146,6 +146,20 @@ def test_alignment_keeps_a_last_space():
         assert found.b_ids.tolist() == list(pairs.b.encode(text))
 
 
+def test_alignment_encodes_new_stretches_together(monkeypatch):
+    pairs, asked = token_alignment.TokenPairs(*paths()), []
+    encoded = pairs._encoded
+    monkeypatch.setattr(pairs, "_encoded", lambda texts: asked.append(len(texts)) or encoded(texts))
+    texts = ["two words", "", "three more words,\n(12.5) \u00e9t\u00e9", "\ufb01ne words"]
+    together = pairs.align_all(texts)
+    assert asked == [9]
+    for text, found in zip(texts, together, strict=True):
+        alone = token_alignment.TokenPairs.align(pairs, text)
+        assert (found and (found.a_ids.tolist(), found.b_ids.tolist(), found.listed)) == (
+            alone and (alone.a_ids.tolist(), alone.b_ids.tolist(), alone.listed)
+        )
+
+
 def test_alignment_profile_equals_counts_over_its_links(docs):
     found = {}
     for limit in (0, 500_000):
