@@ -52,3 +52,15 @@ def test_shuffle_partitions_follow_the_size_of_the_files(spark, sf001, monkeypat
     with session.partitions_by_size(feed):
         assert int(spark.conf.get(setting)) > 20
     assert spark.conf.get(setting, None) is None
+
+
+def test_reading_tasks_take_a_bounded_share_of_many_files(spark, scratch_dir):
+    from orderlens.session import partitions_by_size
+
+    path = f"{scratch_dir}/files"
+    spark.range(400).repartition(40).write.parquet(path)
+    rows = spark.read.parquet(path)
+    with partitions_by_size(rows):
+        tasks = spark.read.parquet(path).rdd.getNumPartitions()
+    assert tasks >= 20
+    assert spark.read.parquet(path).rdd.getNumPartitions() < 20
