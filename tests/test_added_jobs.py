@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import threading
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from orderlens.operators.forecast import sales_forecast_by_category
 from orderlens.operators.labels import standard_labels
 from orderlens.operators.modeling import LINEAR
 from orderlens.operators.cleaning_sql import CLEAN_ORDERS_FOR_EDA_SQL
-from orderlens.plans import jobs
+from orderlens.plans import backtest, jobs
 from orderlens.streaming import jobs as stream_jobs
 
 SMALL_FOREST = {"trees": 2, "depth": 2}
@@ -98,6 +99,22 @@ def test_training_from_csv(spark, small, scratch_dir):
     assert jobs.run_train_from_csv_export(spark, small, forest_params=SMALL_FOREST).filter("selected").count() == 1
 
 
+def test_backtest_years_run_side_by_side(spark, monkeypatch):
+    both, fit_encoder = threading.Barrier(2, timeout=60), backtest.fit_encoder
+
+    def fit_when_both_are_there(train):
+        both.wait()
+        return fit_encoder(train)
+
+    monkeypatch.setattr(backtest, "fit_encoder", fit_when_both_are_there)
+    clean = spark.range(90).selectExpr(
+        "cast(2021 + id % 3 as int) order_year", "cast(1 + id % 12 as int) order_month", "'North' region", "'Paper' category",
+        "string(id) order_id", "double(id % 7 + 1) quantity", "double(id % 5) profit", "double(3 * id + 1) sales",
+    )
+    rows = backtest.backtest_sales_models(clean, SMALL_FOREST).collect()
+    assert [(r["test_year"], r["train_rows"], r["test_rows"]) for r in rows] == [(2022, 30, 30)] * 2 + [(2023, 60, 30)] * 2
+
+
 def test_backtest_counts_rows_of_earlier_years(spark, small):
     years = {r["order_year"]: r["count"] for r in jobs.run_clean_orders(spark, small).groupBy("order_year").count().collect()}
     rows = jobs.run_backtest_sales_models(spark, small, forest_params=SMALL_FOREST).collect()
